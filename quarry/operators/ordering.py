@@ -67,3 +67,37 @@ def global_row_number(df: DataFrame, order_by: list[Column], range_key: Column,
            .withColumn(name, (F.col("__offset") + F.col("__local")).cast("long"))
            .drop(_RANGE_COL, _KEY_COL, "__local", "__offset"))
     return out
+
+
+def running_totals(df: DataFrame, order_by: list[Column], range_key: Column,
+                   sums: dict[str, Column], rows_per_range: int = 2_000_000) -> DataFrame:
+    """Inclusive running sums of ``sums`` in ``order_by`` order, computed range by range.
+
+    Same scheme as :func:`global_row_number`: value ranges of ``range_key``,
+    one total per range brought to the driver (bounded by the range count),
+    and a partitioned running window inside each range.
+    """
+    rows = df.count()
+    ranges = max(1, math.ceil(rows / rows_per_range))
+    keyed = df.withColumns({_KEY_COL: range_key.cast("double"), **{f"__v_{k}": v for k, v in sums.items()}})
+    splits = _range_split_points(keyed, F.col(_KEY_COL), ranges)
+    if splits:
+        bucketizer = Bucketizer(splits=[-math.inf] + splits + [math.inf],
+                                inputCol=_KEY_COL, outputCol=_RANGE_COL, handleInvalid="keep")
+        ranged = bucketizer.transform(
+            keyed.withColumn(_KEY_COL, F.coalesce(F.col(_KEY_COL), F.lit(-math.inf))))
+        ranged = ranged.withColumn(_RANGE_COL, F.col(_RANGE_COL).cast("int"))
+    else:
+        ranged = keyed.withColumn(_RANGE_COL, F.lit(0))
+    totals = sorted(tuple(r) for r in ranged.groupBy(_RANGE_COL).agg(
+        *[F.sum(f"__v_{k}").alias(k) for k in sums]).collect())
+    offsets, running = [], [0.0] * len(sums)
+    for row in totals:
+        offsets.append((row[0], *running))
+        running = [a + (b or 0.0) for a, b in zip(running, row[1:])]
+    schema = ", ".join([f"{_RANGE_COL} int"] + [f"__o_{k} double" for k in sums])
+    offset_df = df.sparkSession.createDataFrame(offsets or [(0, *([0.0] * len(sums)))], schema)
+    w = Window.partitionBy(_RANGE_COL).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    out = ranged.join(F.broadcast(offset_df), _RANGE_COL)
+    out = out.withColumns({k: F.col(f"__o_{k}") + F.sum(f"__v_{k}").over(w) for k in sums})
+    return out.drop(_RANGE_COL, _KEY_COL, *[f"__v_{k}" for k in sums], *[f"__o_{k}" for k in sums])
