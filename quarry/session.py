@@ -60,3 +60,23 @@ def output_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return warehouse.rstrip("/") + "/quarry"
+
+
+def fresh_output_path(spark: SparkSession, name: str) -> str:
+    """A new, never-used folder for one run's result table ``name``.
+
+    Each run writes beside earlier ones instead of overwriting them, so a
+    job never deletes data it did not create in the same run.
+    """
+    import datetime as _dt
+    import uuid
+
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{output_root(spark)}/{name}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def write_table(df, spark: SparkSession, name: str, fmt: str = "parquet"):
+    """Write ``df`` as a new run of table ``name`` and return the table read back."""
+    path = fresh_output_path(spark, name)
+    df.write.mode("errorifexists").format(fmt).save(path)
+    return spark.read.format(fmt).load(path)
