@@ -169,3 +169,21 @@ def retail_rule_recommendations(spark: SparkSession, base_dir: str, country: str
     rules = B.association_rules(sets, min_support)
     seed_df = spark.createDataFrame([(s,) for s in seeds], "seed_code string") if seeds else None
     return B.rule_recommendations(rules, seed_df, rec_count)
+
+
+def retail_daily_revenue_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily revenue and cancellations per country, computed as a stream over invoice lines."""
+    from quarry.session import fresh_output_path
+    from quarry.streaming.retail_revenue import run_revenue_stream
+    return run_revenue_stream(spark, base_dir, fresh_output_path(spark, "retail_revenue"),
+                              file_glob="retail_lines.parquet")
+
+
+RETAIL_DAILY_REVENUE_SQL = """
+WITH d AS (SELECT DISTINCT *, invoice_date::DATE AS day FROM retail_lines)
+SELECT country, day, count(*) AS lines, count(DISTINCT invoice) AS invoices,
+  coalesce(sum(quantity * price) FILTER (WHERE NOT starts_with(invoice, 'C')), 0.0) AS revenue,
+  coalesce(sum(-quantity * price) FILTER (WHERE starts_with(invoice, 'C')), 0.0) AS cancelled,
+  count(DISTINCT customer_id) AS customers
+FROM d GROUP BY country, day
+"""
