@@ -58,3 +58,25 @@ def test_features_have_all_columns(spark, sf_tiny):
     a = DM.demand_history_features(spark, sf_tiny).orderBy(*DM.KEYS).select("lag_91").collect()
     b = DM.demand_history_features(spark, sf_tiny).repartition(5).orderBy(*DM.KEYS).select("lag_91").collect()
     assert a == b
+
+
+def test_forecast_beats_seasonal_naive(spark, sf_small):
+    import datetime as dt
+    frame, feats = DM.forecast_frame(DM.panel(spark, sf_small))
+    _, scored = DM.fit_and_forecast(frame, feats, dt.date(2022, 10, 1), dt.date(2022, 10, 1), dt.date(2022, 12, 31), 60)
+    pairs = scored.select("store", "item", "sale_date", F.col("sales").alias("actual"), F.col("forecast").alias("prediction"))
+    model = DM.smape_table(pairs).where("store is null").first()["smape"]
+    naive = DM.seasonal_naive_smape(DM.curate(DM.read_loads(spark, sf_small)))
+    w = S.series_window(["store", "item"], "sale_date")
+    cur = DM.curate(DM.read_loads(spark, sf_small))
+    base = cur.select("store", "item", "sale_date", F.col("sales").alias("actual"),
+                      F.lag("sales", 364).over(w).alias("prediction")).where(F.col("sale_date") >= "2022-10-01")
+    naive = DM.smape_table(base).where("store is null").first()["smape"]
+    assert model < naive, (model, naive)
+
+
+def test_submission_rows(spark, sf_small):
+    out = DM.demand_forecast_submission(spark, sf_small, iterations=30).collect()
+    req = spark.read.parquet(f"{sf_small}/demand_requests.parquet").count()
+    assert len(out) == req and len({r["id"] for r in out}) == req
+    assert all(r["sales"] is not None and r["sales"] >= 0 for r in out)
