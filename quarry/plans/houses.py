@@ -158,15 +158,17 @@ def pca_project(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _cv_rmse(stages: list, data: DataFrame, folds: int, label: str = "label") -> float:
-    sq, n = 0.0, 0
-    per_fold = []
-    for f in range(folds):
+    """Mean of per-fold RMSE; the folds' fits are submitted from parallel driver threads."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def one(f: int) -> float:
         model = Pipeline(stages=stages).fit(data.where(F.col("fold") != f))
         e = model.transform(data.where(F.col("fold") == f)).agg(
             F.sum((F.col("prediction") - F.col(label)) ** 2), F.count(F.lit(1))).first()
-        per_fold.append((e[0] / e[1]) ** 0.5 if e[1] else 0.0)
-        sq, n = sq + (e[0] or 0.0), n + e[1]
-    return sum(per_fold) / folds
+        return (e[0] / e[1]) ** 0.5 if e[1] else 0.0
+
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        return sum(pool.map(one, range(folds))) / folds
 
 
 def component_regression(spark: SparkSession, base_dir: str, folds: int = 5) -> DataFrame:
@@ -310,7 +312,9 @@ def elbow_search(spark: SparkSession, base_dir: str, k_min: int = 2, k_max: int
     d = _minmax(_complete(_houses(spark, base_dir), KMEANS_COLUMNS), KMEANS_COLUMNS)
     vec = VectorAssembler(inputCols=[f"s_{c}" for c in KMEANS_COLUMNS], outputCol="features").transform(d).cache()
     ks = list(range(k_min, k_max + 1))
-    inertia = [KMeans(k=k, seed=seed, featuresCol="features").fit(vec).summary.trainingCost for k in ks]
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        inertia = list(pool.map(lambda k: KMeans(k=k, seed=seed, featuresCol="features").fit(vec).summary.trainingCost, ks))
     x0, y0, x1, y1 = ks[0], inertia[0], ks[-1], inertia[-1]
     dist = [abs((y1 - y0) * k - (x1 - x0) * v + x1 * y0 - y1 * x0) / ((y1 - y0) ** 2 + (x1 - x0) ** 2) ** 0.5
             for k, v in zip(ks, inertia)]
