@@ -226,6 +226,17 @@ def missing_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.missing_patterns(df, profile.columns_with_nulls(df))
 
 
+MISSING_PATTERNS_SQL = f"""
+WITH hn AS (SELECT [{', '.join(f'count(*) - count({c}) > 0' for c, _ in HOUSE_COLUMNS)}] AS has FROM house_listings),
+p AS (SELECT [{', '.join(f"CASE WHEN {c} IS NULL THEN '1' ELSE '0' END" for c, _ in HOUSE_COLUMNS)}] AS flags FROM house_listings),
+names AS (SELECT [{', '.join(f"'{c}'" for c, _ in HOUSE_COLUMNS)}] AS nm),
+f AS (SELECT array_to_string(list_filter(flags, lambda x, i: has[i]), '') AS pattern,
+        list_filter(nm, lambda n, i: has[i] AND flags[i] = '1') AS null_columns FROM p, hn, names)
+SELECT pattern, count(*) AS rows, count(*) / (SELECT count(*) FROM house_listings) AS share, any_value(null_columns) AS null_columns
+FROM f GROUP BY pattern
+"""
+
+
 def auto_impute(spark: SparkSession, base_dir: str) -> DataFrame:
     """House table with every gap filled by the column's mode (text) or median (numbers)."""
     return encode.auto_impute(_houses(spark, base_dir), key="house_id", target="sale_price")
@@ -374,6 +385,17 @@ def quantile_bins(spark: SparkSession, base_dir: str, bins: int = 5) -> DataFram
     return df.select("passenger_id", "fare", b.cast("int").alias("bin"), lo.alias("lower"), hi.alias("upper"))
 
 
+QUANTILE_BINS_SQL = """
+WITH e AS (SELECT list_sort(list_distinct(quantile_cont(fare, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]))) AS ed FROM passenger_manifest),
+b AS (SELECT passenger_id, fare, ed, CASE WHEN fare IS NULL THEN NULL WHEN len(ed) = 1 THEN (CASE WHEN fare = ed[1] THEN 1 END)
+        ELSE CASE WHEN fare < ed[1] OR fare > ed[len(ed)] THEN NULL
+                  ELSE 1 + len(list_filter(ed[2:len(ed) - 1], lambda v: v < fare)) END END AS bin
+      FROM passenger_manifest, e)
+SELECT passenger_id, fare, CAST(bin AS INTEGER) AS bin, ed[bin] AS lower,
+  CASE WHEN len(ed) = 1 THEN ed[bin] ELSE ed[bin + 1] END AS upper FROM b
+"""
+
+
 def age_sex_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passenger segment = age band crossed with sex."""
     df = _passengers(spark, base_dir)

@@ -16,6 +16,7 @@ CASES = [
     (P.encoding_candidates, P.ENCODING_CANDIDATES_SQL), (P.rare_encode, P.RARE_ENCODE_SQL),
     (P.one_hot_encode, P.ONE_HOT_ENCODE_SQL), (P.scale_columns, P.SCALE_COLUMNS_SQL),
     (P.age_sex_segments, P.AGE_SEX_SEGMENTS_SQL), (P.survival_pivot, P.SURVIVAL_PIVOT_SQL),
+    (P.quantile_bins, P.QUANTILE_BINS_SQL), (P.missing_patterns, P.MISSING_PATTERNS_SQL),
 ]
 
 
