@@ -233,6 +233,9 @@ def prepare_houses(df: DataFrame) -> DataFrame:
         "remod_age": (F.col("yr_sold") - F.col("year_remod_add")).cast("double"),
         "qual_area": F.col("overall_qual") * F.col("gr_liv_area"),
         "log_lot_area": F.log1p("lot_area"),
+        "log_living_area": F.log1p("gr_liv_area"),
+        "log_total_sf": F.log1p(F.col("total_bsmt_sf") + F.col("first_flr_sf") + F.col("second_flr_sf")),
+        "qual_squared": (F.col("overall_qual") * F.col("overall_qual")).cast("double"),
     })
 
 
@@ -243,21 +246,27 @@ def house_price_prep(spark: SparkSession, base_dir: str) -> DataFrame:
 
 HOUSE_MODEL_FEATURES = ["overall_qual", "overall_cond", "gr_liv_area", "total_sf", "house_age", "remod_age",
                         "qual_area", "log_lot_area", "garage_area", "full_bath", "bedroom_abv_gr",
-                        "kitchen_qual_score", "bsmt_qual_score", "garage_qual_score", "lot_frontage", "mo_sold"]
+                        "kitchen_qual_score", "bsmt_qual_score", "garage_qual_score", "lot_frontage", "mo_sold",
+                        "log_living_area", "log_total_sf", "qual_squared"]
 
 
 def house_price_regression(spark: SparkSession, base_dir: str, folds: int = 5) -> DataFrame:
     """Compare regressors of log price by five-fold RMSE and predict the unpriced houses with the best."""
     prepared = prepare_houses(_houses(spark, base_dir))
+    from pyspark.ml.feature import OneHotEncoder
     idx = StringIndexer(inputCol="neighborhood", outputCol="nb", handleInvalid="keep")
+    onehot = OneHotEncoder(inputCol="nb", outputCol="nb_vec", handleInvalid="keep")
     asm = VectorAssembler(inputCols=HOUSE_MODEL_FEATURES + ["nb"], outputCol="features", handleInvalid="keep")
+    lin_asm = VectorAssembler(inputCols=HOUSE_MODEL_FEATURES, outputCol="num", handleInvalid="keep")
+    lin_scale = StandardScaler(inputCol="num", outputCol="num_s", withMean=True, withStd=True)
+    lin_all = VectorAssembler(inputCols=["num_s", "nb_vec"], outputCol="sf")
     priced = add_folds(prepared.where(F.col("sale_price").isNotNull()).withColumn("label", F.log("sale_price")),
                        "house_id", folds).cache()
     candidates = {
-        "ridge": [idx, asm, StandardScaler(inputCol="features", outputCol="sf", withMean=True, withStd=True)],
+        "ridge": [idx, onehot, lin_asm, lin_scale, lin_all],
         "gradient_boosting": [idx, asm],
     }
-    candidates["ridge"].append(LinearRegression(featuresCol="sf", labelCol="label", regParam=0.01))
+    candidates["ridge"].append(LinearRegression(featuresCol="sf", labelCol="label", regParam=0.001))
     candidates["gradient_boosting"].append(GBTRegressor(featuresCol="features", labelCol="label", maxIter=80,
                                                         maxDepth=5, stepSize=0.1, maxBins=64, seed=42))
     scores = {name: _cv_rmse(stages, priced, folds) for name, stages in candidates.items()}

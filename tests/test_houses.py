@@ -48,7 +48,15 @@ def test_models_bounds(spark, sf_small):
 
 
 def test_price_predictions(spark, sf_small):
+    import glob
     out = H.house_price_regression(spark, sf_small).collect()
+    root = spark.conf.get("spark.quarry.output.dir")
+    scores = dict(spark.read.parquet(sorted(glob.glob(f"{root}/house_price_regression/*/cv_rmse"))[-1]).collect())
+    priced = spark.read.parquet(f"{sf_small}/house_listings.parquet").where("sale_price is not null") \
+        .withColumn("y", F.log("sale_price"))
+    means = priced.groupBy("neighborhood").agg(F.avg("y").alias("m"))
+    base = priced.join(means, "neighborhood").agg(F.sqrt(F.avg((F.col("y") - F.col("m")) ** 2))).first()[0]
+    assert min(scores.values()) <= 0.2 and min(scores.values()) < base
     unpriced = spark.read.parquet(f"{sf_small}/house_listings.parquet").where("sale_price is null").count()
     assert len(out) == unpriced and len({r["house_id"] for r in out}) == unpriced
     assert all(r["predicted_price"] > 0 for r in out)
