@@ -121,3 +121,18 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes:
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)
+
+
+_FOLDED = np.arange(256, dtype=np.uint8)
+_FOLDED[ord("A"):ord("Z") + 1] += 32
+_FOLDED[[c for c in range(128) if not chr(c).isalnum()]] = ord(" ")
+
+
+def fold(texts: pa.Array) -> pa.Array:
+    """The texts with A-Z lower-cased and every other ASCII sign than letters and digits turned into a blank."""
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    _, ends, data = texts.buffers()
+    if data is None:
+        return texts
+    return pa.Array.from_buffers(pa.large_string(), len(texts), [None, ends, pa.py_buffer(_FOLDED[np.frombuffer(data, np.uint8)])],
+                                 offset=texts.offset)
