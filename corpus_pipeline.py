@@ -17,17 +17,20 @@ from quarry.llm.rules import judged
 from quarry.llm.sharding import assign_shards
 from quarry.llm.tables import corpus, stored, with_row_ids
 
+#: Names with two underscores are the pipeline's own and never reach a result.
+ROW = "__row"
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents within the fixed limits that no learned rule rejects."""
-    return judged(docs, corpus(spark, base_dir, "labels")).where("kept").select(*docs.columns)
+    return judged(docs, corpus(spark, base_dir, "labels"), "__judgement").where("__judgement.kept").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each group whose SimHash fingerprints differ in two bits or fewer."""
-    rows = with_row_ids(docs)
-    found = near_duplicates(rows, key="row", shingle=3, max_distance=2)
-    return rows.join(found.where("row = component_id").select("row"), "row", "left_semi").select(*docs.columns)
+    rows = with_row_ids(docs, ROW)
+    first = near_duplicates(rows, key=ROW, shingle=3, max_distance=2).where(F.col(ROW) == F.col("component_id")).select(ROW)
+    return rows.join(first, ROW, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -40,18 +43,19 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
     The mix cuts at most one document of a source, which counts as taken if it is taken by half or more.
     """
-    rows = with_row_ids(docs)
-    sizes = stored(rows.select("row", group_key("source").alias("key"), word_count("text").alias("size")))
+    rows = with_row_ids(docs, ROW)
+    sizes = stored(rows.select(F.col(ROW).alias("row"), group_key("source").alias("key"), word_count("text").alias("size")))
     taken = mix(sizes, source_targets(sizes)).groupBy("row").agg(F.sum("n_words").alias("taken"))
-    copies = taken.join(sizes, "row").select("row", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
-    return (rows.join(copies.where("copies > 0"), "row")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns))
+    copies = taken.join(sizes, "row").select(F.col("row").alias(ROW), F.round(F.col("taken") / F.col("size")).cast("int").alias("__copies"))
+    return (rows.join(copies.where("__copies > 0"), ROW)
+            .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(*docs.columns))
 
 
 def shard(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Every document with its shard and its slot in it."""
-    rows = with_row_ids(docs)
-    return rows.join(assign_shards(rows), "row").select(*docs.columns, "shard", "slot")
+    rows = with_row_ids(docs.drop("shard", "slot"), ROW)
+    places = assign_shards(rows.select(F.col(ROW).alias("row"), "source")).withColumnRenamed("row", ROW)
+    return rows.join(places, ROW).drop(ROW)
 
 
 STAGES = [

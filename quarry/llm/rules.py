@@ -47,8 +47,8 @@ def _words_in_repeated_runs(words: Column, n: int = 5) -> Column:
     return F.when(F.size(words) >= n, counted).otherwise(0)
 
 
-def with_statistics(docs: DataFrame) -> DataFrame:
-    """Add a struct ``stats`` of counts over the whole text; a null text has none of anything.
+def with_statistics(docs: DataFrame, name: str) -> DataFrame:
+    """Add a struct ``name`` of counts over the whole text; a null text has none of anything.
 
     n_words; word_chars, code points in words; n_symbols, characters of ``#*$%&|<>``;
     n_dup_lines, lines with a word that equal an earlier line; n_repeat_words, words
@@ -65,17 +65,16 @@ def with_statistics(docs: DataFrame) -> DataFrame:
                   F.size(lines) - F.size(F.array_distinct(lines)), _words_in_repeated_runs(words), F.size(F.array_distinct(words)))
         return F.struct(*(v.cast("long").alias(name) for name, v in zip(_STATISTICS, values)))
 
-    return docs.withColumn("stats", _let(parts, counts))
+    return docs.withColumn(name, _let(parts, counts))
 
 
-def breaks_limits(least_words: int = 10, most_repeated_percent: int = 20) -> Column:
+def breaks_limits(stats: Column, least_words: int = 10, most_repeated_percent: int = 20) -> Column:
     """Whether a document is too short or repeats itself too much to be worth a closer look."""
-    return ((F.col("stats.n_words") < least_words)
-            | (100 * F.col("stats.n_repeat_words") > most_repeated_percent * F.col("stats.n_words")))
+    return (stats["n_words"] < least_words) | (100 * stats["n_repeat_words"] > most_repeated_percent * stats["n_words"])
 
 
-def _rate(name: str) -> Column:
-    return F.coalesce(F.col(f"stats.{RATES[name]}") / F.nullif(F.col("stats.n_words"), F.lit(0)), F.lit(0.0))
+def _rate(stats: Column, name: str) -> Column:
+    return F.coalesce(stats[RATES[name]] / F.nullif(stats["n_words"], F.lit(0)), F.lit(0.0))
 
 
 @dataclass(frozen=True)
@@ -84,8 +83,8 @@ class Condition:
     above: bool
     threshold: float
 
-    def column(self) -> Column:
-        value = _rate(self.rate)
+    def column(self, stats: Column) -> Column:
+        value = _rate(stats, self.rate)
         return value > self.threshold if self.above else value <= self.threshold
 
     def __str__(self) -> str:
@@ -95,11 +94,11 @@ class Condition:
 Rule = tuple[Condition, ...]
 
 
-def verdict(rules: list[Rule]) -> Column:
+def verdict(rules: list[Rule], stats: Column) -> Column:
     """The rules as one conditional expression: the first that holds rejects, and what none rejects is kept."""
     kept = F.lit(True)
     for rule in reversed(rules):
-        kept = F.when(reduce(and_, (c.column() for c in rule)), F.lit(False)).otherwise(kept)
+        kept = F.when(reduce(and_, (c.column(stats) for c in rule)), F.lit(False)).otherwise(kept)
     return kept
 
 
@@ -114,8 +113,11 @@ def learn_rules(docs: DataFrame, labels: DataFrame, label: str = "quality", most
     not ends the list. Thresholds are tried at
     quantiles of either class. Without labels of both classes there are no rules.
     """
-    sample = with_statistics(labelled_sample(docs, labels, label, most)).where(~breaks_limits())
-    rows = stored(sample.select("label", (uniform(17, F.col("doc_id")) < 2 / 3).alias("grow"), F.array(*map(_rate, RATES)).alias("rates")))
+    sample, stats = with_statistics(labelled_sample(docs, labels, label, most), "stats"), F.col("stats")
+    rows = stored(sample.select("label", (uniform(17, F.col("doc_id")) < 2 / 3).alias("grow"), breaks_limits(stats).alias("failed"),
+                                F.array(*(_rate(stats, name) for name in RATES)).alias("rates")))
+    # Filtered only once stored: a filter on the statistics would be moved before the join and look at all documents.
+    rows = rows.where("not failed")
     shares = [i / cuts for i in range(cuts + 1)]
     found = rows.groupBy("label").agg(*(F.percentile_approx(F.col("rates")[i], shares, 1000).alias(str(i)) for i in range(len(RATES)))).collect()
     edges = [sorted({edge for row in found for edge in row[str(i)] or []}) for i in range(len(RATES))]
@@ -176,17 +178,20 @@ def learn_rules(docs: DataFrame, labels: DataFrame, label: str = "quality", most
     return rules
 
 
-def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with stats, base_failed and kept: within the fixed limits and rejected by no learned rule.
+def judged(docs: DataFrame, labels: DataFrame, name: str = "judgement") -> DataFrame:
+    """``docs`` with a struct ``name``: the statistics, base_failed, and kept if no limit and no learned rule rejects.
 
-    Null, empty and short texts fail the limits. Repeated rows get the same verdict;
-    all columns stay, except that ``stats``, ``base_failed`` and ``kept`` are replaced.
+    Null, empty and short texts fail the limits. Repeated rows get the same verdict.
+    All other columns stay.
     """
     rules = learn_rules(docs, labels)
-    return with_statistics(docs).withColumn("base_failed", breaks_limits()).withColumn("kept", ~F.col("base_failed") & verdict(rules))
+    stats = F.col(name)
+    failed = breaks_limits(stats)
+    return with_statistics(docs, name).withColumn(name, F.struct(
+        *(stats[n].alias(n) for n in _STATISTICS), failed.alias("base_failed"), (~failed & verdict(rules, stats)).alias("kept")))
 
 
 def quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Statistics of every document and whether the quality rules keep it."""
     found = judged(corpus(spark, base_dir).select("doc_id", "text"), corpus(spark, base_dir, "labels"))
-    return found.select("doc_id", *(f"stats.{name}" for name in _STATISTICS[:5]), "base_failed", "kept")
+    return found.select("doc_id", *(f"judgement.{name}" for name in (*_STATISTICS[:5], "base_failed", "kept")))
