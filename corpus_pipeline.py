@@ -44,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
     The mix cuts at most one document of a source, which counts as taken if it is taken by half or more.
     """
     rows = with_row_ids(docs, ROW)
-    sizes = stored(rows.select(F.col(ROW).alias("row"), group_key("source").alias("key"), word_count("text").alias("size")))
+    sizes = stored(rows.select(F.col(ROW).alias("row"), "doc_id", group_key("source").alias("key"), word_count("text").alias("size")))
     taken = mix(sizes, source_targets(sizes)).groupBy("row").agg(F.sum("n_words").alias("taken"))
     copies = taken.join(sizes, "row").select(F.col("row").alias(ROW), F.round(F.col("taken") / F.col("size")).cast("int").alias("__copies"))
     return (rows.join(copies.where("__copies > 0"), ROW)
@@ -54,7 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 def shard(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Every document with its shard and its slot in it."""
     rows = with_row_ids(docs.drop("shard", "slot"), ROW)
-    places = assign_shards(rows.select(F.col(ROW).alias("row"), "source")).withColumnRenamed("row", ROW)
+    places = assign_shards(rows.select(F.col(ROW).alias("row"), "doc_id", "source")).withColumnRenamed("row", ROW)
     return rows.join(places, ROW).drop(ROW)
 
 

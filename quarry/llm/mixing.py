@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.order import group_key, running_total
-from quarry.llm.tables import corpus, stored, uniform, with_row_ids
+from quarry.llm.tables import corpus, shuffled, stored, with_row_ids
 from quarry.llm.words import WORD
 
 GOLDEN = 0.6180339887498949
@@ -47,7 +47,7 @@ def source_targets(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_r
 def mix(docs: DataFrame, targets: DataFrame, block: int = 8192, seed: int = 3) -> DataFrame:
     """Schedule the documents' words so that every stretch of the mix has the sources near their target shares.
 
-    ``docs`` has row (unique id), key (source) and size (words); ``targets`` has
+    ``docs`` has row (unique id), doc_id, key (source) and size (words); ``targets`` has
     key, source_size and target. Each source's documents are shuffled and laid end
     to end in blocks of ``block`` words. Slot i of the mix belongs to the source
     whose part of the cumulative shares holds the fraction of i times the golden
@@ -81,7 +81,7 @@ def mix(docs: DataFrame, targets: DataFrame, block: int = 8192, seed: int = 3) -
                             .otherwise(F.col("source_size")))
                 .select("key", "number", "slot", "end"))
 
-    laid = running_total(docs.where("size > 0").withColumn("place", uniform(seed, F.col("row"))),
+    laid = running_total(docs.where("size > 0").withColumn("place", shuffled(seed)),
                          ["key"], "place", ["row"], F.col("size"))
     pieces = (laid.withColumn("number", F.explode(F.expr(f"sequence(before div {block}, (before + size - 1) div {block})")))
               .select("key", "number", "row", F.greatest("before", F.col("number") * block).alias("start"),

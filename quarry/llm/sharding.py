@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.order import group_key, running_total
-from quarry.llm.tables import corpus, stored, uniform, with_row_ids
+from quarry.llm.tables import corpus, shuffled, stored, with_row_ids
 
 
 def assign_shards(rows: DataFrame, shards: int = 8, seed: int = 11) -> DataFrame:
-    """Give each row (``row``: unique id, ``source``) a shard and a slot in it; returns row, shard, slot.
+    """Give each row (row: unique id, doc_id, source) a shard and a slot in it; returns row, shard, slot.
 
     Rows are shuffled by a seeded hash within their source. The k-th of n rows
     of a source stands at (k + 1/2) / n of the whole order, so any stretch of it
@@ -19,8 +19,8 @@ def assign_shards(rows: DataFrame, shards: int = 8, seed: int = 11) -> DataFrame
     its exact part, but for the rounding at the cuts. Slots count from 0 without
     gaps. A null source is a source of its own.
     """
-    shuffled = rows.select("row", group_key("source").alias("source"), uniform(seed, F.col("row")).alias("place"))
-    ranked = running_total(shuffled, ["source"], "place", ["row"], F.lit(1).cast("long"))
+    order = rows.select("row", group_key("source").alias("source"), shuffled(seed).alias("place"))
+    ranked = running_total(order, ["source"], "place", ["row"], F.lit(1).cast("long"))
     spread = ranked.select("row", F.lit(0).alias("all"), ((F.col("before") + 0.5) / F.col("total")).alias("fraction"),
                            F.col("place").alias("tie"))
     placed = running_total(stored(spread), ["all"], "fraction", ["tie", "row"], F.lit(1).cast("long"))

@@ -35,6 +35,11 @@ def uniform(seed: int, *keys: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11).cast("double") / float(1 << 53)
 
 
+def shuffled(seed: int, row: str = "row", doc_id: str = "doc_id") -> Column:
+    """Place of a document in a seeded shuffle: by its id, so it stays however files are cut; by its row id without one."""
+    return uniform(seed, F.col(doc_id), F.when(F.col(doc_id).isNull(), F.col(row)))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, seed: int = 5) -> DataFrame:
     """(doc_id, text, label) of about ``most`` labelled training documents, all of them when there are fewer.
 

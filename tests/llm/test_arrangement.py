@@ -19,7 +19,7 @@ def test_running_total_over_many_ranges(spark):
 
 def test_mix_meets_targets_with_bounded_repeats(spark):
     sizes = [(i, "=abc"[1 + i % 3] if i % 7 else "", 0 if i == 5 else 10 + i * 13 % 90) for i in range(400)] + [(400, "rare", 5)]
-    docs = spark.createDataFrame(sizes, "row long, key string, size long")
+    docs = spark.createDataFrame(sizes, "row long, key string, size long").selectExpr("*", "row as doc_id")
     targets = {r.key: r for r in source_targets(docs).collect()}
     assert abs(sum(t.target for t in targets.values()) - sum(s for *_, s in sizes)) < 1e-6
     assert targets["rare"].target == 15 and all(t.target <= 3 * t.source_size for t in targets.values())
@@ -38,9 +38,16 @@ def test_mix_meets_targets_with_bounded_repeats(spark):
     assert all(abs(half[k] - t.target / 2) < 64 * 4 for k, t in targets.items())
 
 
+def test_reruns_agree_however_rows_are_split(spark, table):
+    docs = table([(i, prose(i, 20), "ab"[i % 3 > 0]) for i in range(90)])
+    for stage in (corpus_pipeline.mix_sources, corpus_pipeline.shard):
+        one, other = (sorted(map(tuple, stage(spark, docs.repartition(n, "text"), "").collect())) for n in (1, 5))
+        assert one == other
+
+
 def test_shards_are_equal_and_mixed(spark):
     rows = [(i, None if i % 10 == 0 else "big" if i % 2 else "small") for i in range(1001)]
-    got = assign_shards(spark.createDataFrame(rows, "row long, source string"), shards=7).collect()
+    got = assign_shards(spark.createDataFrame(rows, "row long, source string").selectExpr("*", "row as doc_id"), shards=7).collect()
     slots = {s: sorted(r.slot for r in got if r.shard == s) for s in range(7)}
     assert all(own == list(range(len(own))) and len(own) == 143 for own in slots.values())
     of = dict(rows)
