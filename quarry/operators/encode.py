@@ -72,13 +72,16 @@ def one_hot_long(df: DataFrame, key: str, columns: list[str], min_levels: int =
 
 def one_hot_wide(df: DataFrame, columns: list[str], drop_first: bool = False,
                  max_levels: int | None = None) -> DataFrame:
-    """0/1 ``<col>_<level>`` columns from fitted levels (a fixed schema once fitted)."""
-    levels = level_table(df, columns, 1, max_levels, drop_first).collect()
-    new = {}
-    for r in levels:
-        c, lvl = r["column"], r["level"]
-        new[f"{c}_{lvl}"] = F.coalesce((q(c).cast("string") == F.lit(lvl)).cast("int"), F.lit(0))
-    return df.withColumns(new).drop(*columns)
+    """0/1 ``<col>_<level>`` columns from fitted levels (a fixed schema once fitted).
+
+    Encoded columns are replaced; one with more than ``max_levels`` levels stays as it is.
+    """
+    fitted: dict[str, list[str]] = {}
+    for r in level_table(df, columns, 1, max_levels).collect():
+        fitted.setdefault(r["column"], []).append(r["level"])
+    new = {f"{c}_{level}": F.coalesce((q(c).cast("string") == F.lit(level)).cast("int"), F.lit(0))
+           for c, levels in fitted.items() for level in sorted(levels)[int(drop_first):]}
+    return df.withColumns(new).drop(*fitted)
 
 
 def scale_long(df: DataFrame, key: str, columns: list[str],

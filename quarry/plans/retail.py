@@ -174,9 +174,10 @@ def retail_rule_recommendations(spark: SparkSession, base_dir: str, country: str
 def retail_daily_revenue_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily revenue and cancellations per country, computed as a stream over invoice lines."""
     from quarry.session import fresh_output_path
+    from quarry.streaming.batches import table_source
     from quarry.streaming.retail_revenue import run_revenue_stream
-    return run_revenue_stream(spark, base_dir, fresh_output_path(spark, "retail_revenue"),
-                              file_glob="retail_lines.parquet")
+    source, file_glob = table_source(spark, base_dir, "retail_lines")
+    return run_revenue_stream(spark, source, fresh_output_path(spark, "retail_revenue"), file_glob=file_glob)
 
 
 RETAIL_DAILY_REVENUE_SQL = """

@@ -40,11 +40,14 @@ def _stored(spark: SparkSession, root: str, before: int) -> DataFrame | None:
     return reduce(DataFrame.unionByName, [spark.read.parquet(p) for p in done.values()])
 
 
-def run_revenue_stream(spark: SparkSession, source: str, root: str, file_glob: str | None = None) -> DataFrame:
+def run_revenue_stream(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None,
+                       file_glob: str | None = None) -> DataFrame:
     """Stream the files of folder ``source`` into ``root``; return the current (country, day) table."""
     reader = spark.readStream.schema(RETAIL_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.parquet(source)
     lines_root, results_root = f"{root}/lines", f"{root}/results"
 
@@ -54,10 +57,11 @@ def run_revenue_stream(spark: SparkSession, source: str, root: str, file_glob: s
         seen = _stored(spark, lines_root, batch_id)
         if seen is not None:
             old = seen.where(F.col("day").isin(days))
-            fresh_new = fresh.join(old, [F.col(c).eqNullSafe(old[c]) for c in COLUMNS], "left_anti")
+            known = old.select([F.col(c).alias(f"old_{c}") for c in COLUMNS])
+            fresh_new = fresh.join(known, [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in COLUMNS], "left_anti")
         else:
             old, fresh_new = None, fresh
-        write_batch(fresh_new, lines_root, batch_id, partition_by=["day"])
+        write_batch(fresh_new.repartition("day"), lines_root, batch_id, partition_by=["day"])
         current = fresh_new if old is None else old.unionByName(fresh_new)
         write_batch(daily_revenue(current), results_root, batch_id)
         fresh.unpersist()

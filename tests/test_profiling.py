@@ -65,3 +65,9 @@ def test_histogram_constant_column(spark):
     rows = profile.histogram(df, ["x"], bins=4).orderBy("bin").collect()
     assert [r["count"] for r in rows] == [2, 0, 0, 0]
     assert rows[0]["lower"] == rows[0]["upper"] == 5.0
+
+
+def test_one_hot_wide_keeps_what_it_does_not_encode(spark):
+    from quarry.operators.encode import one_hot_wide
+    df = spark.createDataFrame([(i, f"n{i}", "xy"[i % 2]) for i in range(11)], "id long, many string, few string")
+    assert one_hot_wide(df, ["many", "few"], drop_first=True, max_levels=10).columns == ["id", "many", "few_y"]

@@ -27,3 +27,19 @@ def test_demand_stream_in_many_batches_and_restart(spark, sf_small):
 
 def test_revenue_stream_matches_sql(spark, sf_small):
     assert_matches_sql(R.retail_daily_revenue_stream(spark, sf_small), R.RETAIL_DAILY_REVENUE_SQL, sf_small)
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf_tiny):
+    base = tempfile.mkdtemp(prefix="quarry-folders-")
+    for name in ("retail_lines", "demand_history"):
+        spark.read.parquet(f"{sf_tiny}/{name}.parquet").repartition(3).write.parquet(f"{base}/{name}.parquet")
+    assert_matches_sql(R.retail_daily_revenue_stream(spark, base), R.RETAIL_DAILY_REVENUE_SQL, sf_tiny)
+    assert_matches_sql(DM.demand_history_stream_upsert(spark, base), DM.DEMAND_HISTORY_INGEST_SQL, sf_tiny)
+
+
+def test_revenue_stream_in_many_batches_and_restart(spark, sf_tiny):
+    source, root = (tempfile.mkdtemp(prefix="quarry-revenue-") for _ in range(2))
+    spark.read.parquet(f"{sf_tiny}/retail_lines.parquet").repartition(3).write.parquet(f"{source}/lines")
+    for _ in range(2):
+        got = run_revenue_stream(spark, f"{source}/lines", root, max_files_per_trigger=1)
+        assert_matches_sql(got, R.RETAIL_DAILY_REVENUE_SQL, sf_tiny)
