@@ -14,7 +14,7 @@ def group_key(column: str) -> Column:
 
 
 def running_total(df: DataFrame, groups: list[str], place: str, ties: list[str], value: Column,
-                  rows_per_bucket: int = 50_000) -> DataFrame:
+                  rows_per_bucket: int = 5_000) -> DataFrame:
     """Add ``before``, the sum of ``value`` over the earlier rows of the group, and ``total``, that of the whole group.
 
     Rows are ordered by ``place``, a number in [0, 1) spread about evenly, then
