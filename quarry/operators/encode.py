@@ -13,6 +13,19 @@ from pyspark.sql import functions as F
 from quarry.operators.profile import q, quantile_expr, to_long
 
 
+def merge_levels(column: Column, merged: dict[str, list[str]]) -> Column:
+    """Give the levels of each list the list's name; all others, null included, stay as they are."""
+    out = column
+    for name, levels in merged.items():
+        out = F.when(column.isin(levels), F.lit(name)).otherwise(out)
+    return out
+
+
+def row_sum(*columns: Column) -> Column:
+    """Sum over columns of a row that skips nulls; 0 if all are null."""
+    return sum((F.coalesce(c.cast("long"), F.lit(0)) for c in columns), F.lit(0).cast("long"))
+
+
 def rare_level_report(df: DataFrame, columns: list[str], target: str,
                       threshold: float = 0.01) -> DataFrame:
     """Per column and level (null is its own level): rows, share, target mean, encoded level."""

@@ -1,103 +1,51 @@
 """Global ordering without a single-task window.
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
-:func:`global_row_number` instead cuts the data into value ranges of the
-leading sort key at approximate quantiles, numbers rows inside each range
-with a partitioned window, and adds the row count of all earlier ranges.
-Only the split points and one count per range travel through the driver;
-both are bounded by the number of ranges, not by the data.
+Here a range-partitioned sort over all sort columns spreads the rows, also
+those that share the leading key. The sorted rows are stored with their task
+and place in it, and each task's rows start after the totals of the earlier
+tasks. Only one row per task is ever brought together.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_RANGE_COL = "__range"
-_KEY_COL = "__range_key"
-
+from quarry.session import stored
 
-def _range_split_points(df: DataFrame, key: Column, ranges: int) -> list[float]:
-    if ranges <= 1:
-        return []
-    fractions = [i / ranges for i in range(1, ranges)]
-    row = df.select(F.percentile_approx(key.cast("double"), fractions, 10000).alias("p")).first()
-    points = row["p"] if row and row["p"] else []
-    return sorted({float(p) for p in points if p is not None})
+_PLACE, _PART = "__place", "__part"
 
 
-def global_row_number(df: DataFrame, order_by: list[Column], range_key: Column,
-                      name: str = "row_number", rows_per_range: int = 2_000_000) -> DataFrame:
-    """Add a consecutive 1-based ``name`` column in ``order_by`` order.
+def _placed(df: DataFrame, order_by: list[Column]) -> DataFrame:
+    """``df`` sorted and stored, with the task that sorted each row and a number that rises within the task.
 
-    ``range_key`` is a numeric expression that is non-decreasing in the
-    ``order_by`` order (for a descending leading key, pass its negation). It
-    only decides how rows are spread over ranges, never the numbering itself,
-    so rows with equal keys always land in the same range.
+    The upper bits of ``monotonically_increasing_id`` are the task, the lower 33 the row's position in it.
     """
-    rows = df.count()
-    ranges = max(1, math.ceil(rows / rows_per_range))
-    keyed = df.withColumn(_KEY_COL, range_key.cast("double"))
-    splits = _range_split_points(keyed, F.col(_KEY_COL), ranges)
-    if splits:
-        bucketizer = Bucketizer(splits=[-math.inf] + splits + [math.inf],
-                                inputCol=_KEY_COL, outputCol=_RANGE_COL, handleInvalid="keep")
-        ranged = bucketizer.transform(
-            keyed.withColumn(_KEY_COL, F.coalesce(F.col(_KEY_COL), F.lit(-math.inf))))
-        ranged = ranged.withColumn(_RANGE_COL, F.col(_RANGE_COL).cast("int"))
-    else:
-        ranged = keyed.withColumn(_RANGE_COL, F.lit(0))
+    placed = stored(df.orderBy(*order_by).withColumn(_PLACE, F.monotonically_increasing_id()))
+    return placed.withColumns({_PART: F.shiftright(_PLACE, 33),
+                               _PLACE: F.col(_PLACE).bitwiseAND(F.lit((1 << 33) - 1))})
 
-    # One count per range: bounded by the number of ranges.
-    counts = sorted((r[_RANGE_COL], r["n"]) for r in
-                    ranged.groupBy(_RANGE_COL).agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, running = [], 0
-    for rng, n in counts:
-        offsets.append((rng, running))
-        running += n
-    spark = df.sparkSession
-    offset_df = spark.createDataFrame(offsets or [(0, 0)], f"{_RANGE_COL} int, __offset long")
 
-    w = Window.partitionBy(_RANGE_COL).orderBy(*order_by)
-    numbered = ranged.withColumn("__local", F.row_number().over(w))
-    out = (numbered.join(F.broadcast(offset_df), _RANGE_COL)
-           .withColumn(name, (F.col("__offset") + F.col("__local")).cast("long"))
-           .drop(_RANGE_COL, _KEY_COL, "__local", "__offset"))
-    return out
+def _with_earlier(placed: DataFrame, sums: dict[str, Column]) -> DataFrame:
+    """Add the totals of all earlier tasks; there is one row per task, so a broadcast is bounded."""
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy(_PART).agg(*[F.sum(v).alias(k) for k, v in sums.items()])
+    before = totals.select(_PART, *[F.coalesce(F.sum(k).over(earlier), F.lit(0)).alias(k) for k in sums])
+    return placed.join(F.broadcast(before), _PART)
 
 
-def running_totals(df: DataFrame, order_by: list[Column], range_key: Column,
-                   sums: dict[str, Column], rows_per_range: int = 2_000_000) -> DataFrame:
-    """Inclusive running sums of ``sums`` in ``order_by`` order, computed range by range.
+def global_row_number(df: DataFrame, order_by: list[Column], name: str = "row_number") -> DataFrame:
+    """Add a consecutive 1-based ``name`` column in ``order_by`` order."""
+    numbered = _with_earlier(_placed(df, order_by), {"__before": F.lit(1)})
+    return (numbered.withColumn(name, (F.col("__before") + F.col(_PLACE) + 1).cast("long"))
+            .drop(_PART, _PLACE, "__before"))
 
-    Same scheme as :func:`global_row_number`: value ranges of ``range_key``,
-    one total per range brought to the driver (bounded by the range count),
-    and a partitioned running window inside each range.
-    """
-    rows = df.count()
-    ranges = max(1, math.ceil(rows / rows_per_range))
-    keyed = df.withColumns({_KEY_COL: range_key.cast("double"), **{f"__v_{k}": v for k, v in sums.items()}})
-    splits = _range_split_points(keyed, F.col(_KEY_COL), ranges)
-    if splits:
-        bucketizer = Bucketizer(splits=[-math.inf] + splits + [math.inf],
-                                inputCol=_KEY_COL, outputCol=_RANGE_COL, handleInvalid="keep")
-        ranged = bucketizer.transform(
-            keyed.withColumn(_KEY_COL, F.coalesce(F.col(_KEY_COL), F.lit(-math.inf))))
-        ranged = ranged.withColumn(_RANGE_COL, F.col(_RANGE_COL).cast("int"))
-    else:
-        ranged = keyed.withColumn(_RANGE_COL, F.lit(0))
-    totals = sorted(tuple(r) for r in ranged.groupBy(_RANGE_COL).agg(
-        *[F.sum(f"__v_{k}").alias(k) for k in sums]).collect())
-    offsets, running = [], [0.0] * len(sums)
-    for row in totals:
-        offsets.append((row[0], *running))
-        running = [a + (b or 0.0) for a, b in zip(running, row[1:])]
-    schema = ", ".join([f"{_RANGE_COL} int"] + [f"__o_{k} double" for k in sums])
-    offset_df = df.sparkSession.createDataFrame(offsets or [(0, *([0.0] * len(sums)))], schema)
-    w = Window.partitionBy(_RANGE_COL).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    out = ranged.join(F.broadcast(offset_df), _RANGE_COL)
-    out = out.withColumns({k: F.col(f"__o_{k}") + F.sum(f"__v_{k}").over(w) for k in sums})
-    return out.drop(_RANGE_COL, _KEY_COL, *[f"__v_{k}" for k in sums], *[f"__o_{k}" for k in sums])
+
+def running_totals(df: DataFrame, order_by: list[Column], sums: dict[str, Column]) -> DataFrame:
+    """Add inclusive running sums of ``sums`` in ``order_by`` order."""
+    placed = _placed(df.withColumns({f"__v_{k}": v for k, v in sums.items()}), order_by)
+    out = _with_earlier(placed, {f"__before_{k}": F.col(f"__v_{k}") for k in sums})
+    upto = Window.partitionBy(_PART).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = out.withColumns({k: F.col(f"__before_{k}") + F.sum(f"__v_{k}").over(upto) for k in sums})
+    return out.drop(_PART, _PLACE, *[f"__v_{k}" for k in sums], *[f"__before_{k}" for k in sums])

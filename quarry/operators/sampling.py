@@ -53,7 +53,7 @@ def bootstrap_means(df: DataFrame, value: str, order_key: str, replicates: int =
     draw table has replicates * size rows, a parameter-bounded broadcast.
     """
     base = df.where(F.col(value).isNotNull()).select(order_key, value)
-    numbered = global_row_number(base, [F.col(order_key)], F.col(order_key), name="__row")
+    numbered = global_row_number(base, [F.col(order_key), F.col(value)], name="__row")
     n = numbered.count()
     spark = df.sparkSession
     draws = (spark.range(replicates * size)

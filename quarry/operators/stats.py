@@ -66,8 +66,7 @@ def value_counts_by_group(c: DataFrame) -> DataFrame:
     """Rows per (value, group) plus mid-ranks of each distinct value over all rows."""
     per = c.groupBy("value", "group").agg(F.count(F.lit(1)).alias("c"))
     per_value = per.groupBy("value").agg(F.sum("c").alias("t"))
-    ranked = running_totals(per_value, [F.col("value")], F.col("value"),
-                            {"cum": F.col("t").cast("double")})
+    ranked = running_totals(per_value, [F.col("value")], {"cum": F.col("t").cast("double")})
     ranked = ranked.withColumn("midrank", F.col("cum") - F.col("t") + (F.col("t") + F.lit(1.0)) / 2.0)
     return per.join(ranked.select("value", "t", "midrank"), "value")
 

@@ -15,6 +15,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.encode import merge_levels, row_sum
 from quarry.operators.models import add_folds
 from quarry.session import fresh_output_path
 from quarry.sources import read_table
@@ -216,6 +217,28 @@ def penalized_regression(spark: SparkSession, base_dir: str, folds: int = 5,
 GRADES = {"Ex": 5, "Gd": 4, "TA": 3, "Fa": 2, "Po": 1}
 
 
+def house_quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lot shapes and garage grades merged into fewer levels, and totals over the grades of a house."""
+    number = F.create_map(*[F.lit(x) for item in GRADES.items() for x in item])
+    overall = [F.col("overall_qual"), F.col("overall_cond")]
+    garage = merge_levels(F.col("garage_qual"), {"FaPo": ["Fa", "Po"], "ExGd": ["Ex", "Gd", "TA"]})
+    return _houses(spark, base_dir).select(
+        "house_id", merge_levels(F.col("lot_shape"), {"IR": ["IR1", "IR2", "IR3"]}).alias("lot_shape"),
+        F.coalesce(garage, F.lit("No")).alias("garage_qual"), row_sum(*overall).alias("overall"),
+        row_sum(*overall, F.try_element_at(number, "kitchen_qual"), F.try_element_at(number, "garage_qual")).alias("total_qual"))
+
+
+HOUSE_QUALITY_SCORES_SQL = """
+WITH g(grade, n) AS (VALUES ('Po', 1), ('Fa', 2), ('TA', 3), ('Gd', 4), ('Ex', 5)),
+h AS (SELECT *, coalesce(overall_qual, 0)::BIGINT + coalesce(overall_cond, 0) AS overall FROM house_listings)
+SELECT house_id, CASE WHEN lot_shape IN ('IR1', 'IR2', 'IR3') THEN 'IR' ELSE lot_shape END AS lot_shape,
+  CASE WHEN garage_qual IN ('Fa', 'Po') THEN 'FaPo' WHEN garage_qual IN ('Ex', 'Gd', 'TA') THEN 'ExGd'
+       ELSE coalesce(garage_qual, 'No') END AS garage_qual,
+  overall, overall + coalesce(k.n, 0) + coalesce(q.n, 0) AS total_qual
+FROM h LEFT JOIN g k ON k.grade = kitchen_qual LEFT JOIN g q ON q.grade = h.garage_qual
+"""
+
+
 def prepare_houses(df: DataFrame) -> DataFrame:
     """Regression preparation: grades to numbers, 'none' for absent features, medians, derived areas and ages."""
     from quarry.operators.encode import auto_impute

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.scores import (Z_95, bayesian_rating, scale_to_range, shrunk_rating,
                                      vote_difference, vote_ratio, wilson_lower_bound)
+from quarry.operators.columns import union_common
 from quarry.operators.ordering import global_row_number
 from quarry.sources import read_table
 
@@ -32,8 +33,7 @@ def rank_reviews_by_helpfulness(reviews: DataFrame, z: float = Z_95) -> DataFram
         vote_ratio("up", "down").alias("ratio"),
         wilson_lower_bound("up", "down", z).alias("wilson"),
     )
-    ranked = global_row_number(scored, [F.col("wilson").desc(), F.col("review_id").asc()],
-                               range_key=-F.col("wilson"), name="rank")
+    ranked = global_row_number(scored, [F.col("wilson").desc(), F.col("review_id").asc()], name="rank")
     return ranked.select("review_id", "product_id", "up", "down", "diff", "ratio", "wilson",
                          F.col("rank").cast("int").alias("rank"))
 
@@ -257,3 +257,27 @@ SELECT movie_id, title, vote_average, vote_count,
        movie_id) AS INTEGER) AS rank
 FROM r, c
 """
+
+
+#: The names that each table of ratings has for the same things.
+RATING_TABLES = {
+    "film": ("movie_ratings", {"movie_id": "item_id"}),
+    "course": ("course_reviews", {"learner_id": "user_id", "course_id": "item_id", "reviewed_at": "rated_at"}),
+    "product": ("product_reviews", {"reviewer_id": "user_id", "product_id": "item_id", "overall": "rating",
+                                    "review_time": "rated_at"}),
+}
+
+
+def all_ratings_union(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Film, course and product ratings in one table of the columns they share under common names."""
+    frames = [read_table(spark, base_dir, table).withColumnsRenamed(names).withColumns(
+        {"source": F.lit(source), "user_id": F.col("user_id").cast("string"), "item_id": F.col("item_id").cast("string")})
+        for source, (table, names) in RATING_TABLES.items()]
+    return union_common(frames).select("source", "user_id", "item_id", "rating", "rated_at")
+
+
+ALL_RATINGS_UNION_SQL = """
+SELECT 'film' AS source, user_id::VARCHAR AS user_id, movie_id::VARCHAR AS item_id, rating, rated_at FROM movie_ratings
+UNION ALL SELECT 'course', learner_id::VARCHAR, course_id::VARCHAR, rating, reviewed_at FROM course_reviews
+UNION ALL SELECT 'product', reviewer_id, product_id, overall, review_time FROM product_reviews
+"""

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts at run time, skew handling splits hot join keys, and a
@@ -36,19 +38,32 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Iterative jobs cut their lineage there. The setting is read, never
-    invented: on a cluster it must point at shared storage.
+    Iterative jobs cut their lineage there. On a cluster the setting must point
+    at shared storage; a session on one machine gets a folder of its own without it.
     """
     path = spark.sparkContext.getCheckpointDir()
     if path:
         return path
     path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and spark.sparkContext.master.startswith("local["):
+        path = tempfile.mkdtemp(prefix="quarry-checkpoints-")
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     spark.sparkContext.setCheckpointDir(path)
     return spark.sparkContext.getCheckpointDir() or path
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back.
+
+    The plan starts anew at the files, so it stays small in loops, and a lost
+    executor does not set off the earlier work again.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their result tables.
 
@@ -69,7 +84,6 @@ def fresh_output_path(spark: SparkSession, name: str) -> str:
     job never deletes data it did not create in the same run.
     """
     import datetime as _dt
-    import uuid
 
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{output_root(spark)}/{name}/run-{stamp}-{uuid.uuid4().hex[:8]}"

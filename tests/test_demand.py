@@ -80,3 +80,11 @@ def test_submission_rows(spark, sf_small):
     req = spark.read.parquet(f"{sf_small}/demand_requests.parquet").count()
     assert len(out) == req and len({r["id"] for r in out}) == req
     assert all(r["sales"] is not None and r["sales"] >= 0 for r in out)
+
+
+def test_ewm_survives_a_long_gap(spark):
+    vals = [2.0, 4.0] + [None] * 80 + [6.0]
+    df = spark.createDataFrame([(1, i, v) for i, v in enumerate(vals)], "s long, t long, v double")
+    got = [r["ewm_a05_lag_1"] for r in S.with_ewm_means(df, "v", ["s"], "t", [0.5], [1]).orderBy("t").collect()]
+    want = (4.0 + 0.5 * 2.0) / 1.5
+    assert got[0] is None and all(abs(v - want) < 1e-12 for v in got[2:])

@@ -35,11 +35,25 @@ def test_ranking_jobs_match_sql(spark, sf_small, name, fn, sql):
     assert_matches_sql(fn(spark, sf_small), sql, sf_small)
 
 
-def test_global_row_number_many_ranges(spark):
+@pytest.mark.parametrize("key", ["id % 97", "greatest(id - 4000, 0)"])  # the second: 80% of rows share a key
+def test_global_row_number(spark, key):
     from quarry.operators.ordering import global_row_number
-    df = spark.range(0, 5000).select((F.col("id") % 97).alias("k"), F.col("id"))
-    out = global_row_number(df, [F.col("k"), F.col("id")], F.col("k"), rows_per_range=300)
+    df = spark.range(0, 5000).select(F.expr(key).alias("k"), F.col("id"))
+    out = global_row_number(df, [F.col("k"), F.col("id")])
     rows = out.orderBy("row_number").collect()
     assert [r["row_number"] for r in rows] == list(range(1, 5001))
     keys = [(r["k"], r["id"]) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_ordering_shares_tied_rows_among_tasks(spark):
+    from quarry.operators.ordering import _placed, running_totals
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.range(0, 5000).select(F.expr("greatest(id - 4000, 0)").alias("k"), F.col("id"))
+        sizes = [r["count"] for r in _placed(df, [F.col("k"), F.col("id")]).groupBy("__part").count().collect()]
+        assert len(sizes) == 8 and max(sizes) < 2 * 5000 / 8
+        sums = running_totals(df, [F.col("k"), F.col("id")], {"s": F.col("id")}).collect()
+        assert all(r["s"] == r["id"] * (r["id"] + 1) // 2 for r in sums)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
