@@ -3,14 +3,14 @@
 A fitted MLlib tree is walked once into a small node table (bounded by
 2^(depth+1) nodes). From it come (a) nested CASE expressions that score a
 whole table JVM-side without the model, optionally truncated at a shallower
-depth, and (b) one readable rule per leaf. MLlib keeps class counts on
-internal nodes too, so a tree truncated at depth d predicts exactly like the
-same tree grown only to depth d: one deep fit serves a whole depth grid.
+depth, and (b) one readable rule per leaf. One deep fit serves a whole grid of
+depths and split sizes when it is a regression tree on a 0/1 label: it makes the
+same splits as a classifier, which however merges leaves of the same class.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import functions as F
 
@@ -25,6 +25,7 @@ class Node:
     right: int | None
     prediction: float
     prob1: float
+    rows: float
 
 
 def tree_nodes(model) -> list[Node]:
@@ -34,9 +35,10 @@ def tree_nodes(model) -> list[Node]:
     def walk(jnode, depth):
         idx = len(nodes)
         stats = list(jnode.impurityStats().stats())
-        total = sum(stats)
+        # Classes have a count each; a regression tree has rows, sum and sum of squares.
+        total = stats[0] if len(stats) == 3 else sum(stats)
         prob1 = (stats[1] / total) if len(stats) >= 2 and total > 0 else float(jnode.prediction())
-        nodes.append(Node(idx, depth, None, None, None, None, float(jnode.prediction()), float(prob1)))
+        nodes.append(Node(idx, depth, None, None, None, None, float(jnode.prediction()), float(prob1), float(total)))
         if jnode.getClass().getSimpleName() == "InternalNode":
             split = jnode.split()
             nodes[idx].feature = int(split.featureIndex())
@@ -90,26 +92,23 @@ def rule_texts(nodes: list[Node], names: list[str], max_depth: int | None = None
     return out
 
 
-def truncated_leaf_table(nodes: list[Node], depths) -> list[tuple[int, int, int, float]]:
-    """(full-depth leaf id, depth d, class, probability) of the leaf's ancestor at depth d.
-
-    Scoring a table once by full-depth leaf and joining this table gives the
-    predictions of every truncated tree without one expression per depth.
-    """
-    parent: dict[int, int] = {}
-    for n in nodes:
-        if n.left is not None:
-            parent[n.left] = n.id
-            parent[n.right] = n.id
-    rows = []
-    for n in nodes:
-        if n.feature is not None:
-            continue
-        chain = [n.id]
-        while chain[-1] in parent:
-            chain.append(parent[chain[-1]])
-        chain.reverse()  # root first: chain[k] is the ancestor at depth k
-        for d in depths:
-            a = nodes[chain[min(d, len(chain) - 1)]]
-            rows.append((n.id, int(d), int(a.prediction), float(a.prob1)))
-    return rows
+def cut_back(nodes: list[Node], max_depth: int, min_rows: int = 2) -> list[Node]:
+    """The tree as it would be with no split below ``max_depth`` and none of fewer than ``min_rows`` rows."""
+    return [replace(n, prediction=float(n.prob1 > 0.5),
+                    feature=None if n.depth >= max_depth or n.rows < min_rows else n.feature) for n in nodes]
+
+
+def covering_leaves(nodes: list[Node], cut: list[Node]) -> list[int]:
+    """For each leaf of a tree, left to right as MLlib numbers them, the leaf of the cut-back tree it falls in."""
+    out: list[int] = []
+
+    def walk(i: int, cover: int | None):
+        cover = i if cover is None and cut[i].feature is None else cover
+        if nodes[i].feature is None:
+            out.append(cover)
+        else:
+            walk(nodes[i].left, cover)
+            walk(nodes[i].right, cover)
+
+    walk(0, None)
+    return out
