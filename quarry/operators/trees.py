@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
+import numpy as np
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 
@@ -112,3 +114,56 @@ def covering_leaves(nodes: list[Node], cut: list[Node]) -> list[int]:
 
     walk(0, None)
     return out
+
+
+@dataclass
+class Forest:
+    """The nodes of all trees of a forest as arrays; a leaf is its own child. ``roots`` has the place of each tree's first."""
+    roots: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+    gain: np.ndarray
+
+
+def load_forest(spark: SparkSession, path: str) -> Forest:
+    """A saved regression forest on numeric features; its size is bounded by trees and depth, not by rows."""
+    nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").select(
+        "treeID", "id", "prediction", "gain", "leftChild", "rightChild", F.col("split.featureIndex").alias("feature"),
+        F.get("split.leftCategoriesOrThreshold", F.lit(0)).alias("threshold")).toPandas().sort_values(["treeID", "id"])
+    place = np.arange(len(nodes))
+    roots = place[(nodes["id"] == 0).to_numpy()]
+    first = roots[np.cumsum(nodes["id"] == 0) - 1]
+    leaf = (nodes["leftChild"] < 0).to_numpy()
+    child = lambda side: np.where(leaf, place, first + nodes[side].to_numpy())
+    return Forest(roots, np.where(leaf, 0, nodes["feature"]), nodes["threshold"].fillna(0.0).to_numpy(), child("leftChild"),
+                  child("rightChild"), nodes["prediction"].to_numpy(), nodes["gain"].to_numpy())
+
+
+def forest_scores(forest: Forest, rows: np.ndarray, settings: list[tuple[int, int, float]]) -> np.ndarray:
+    """Mean prediction by row and setting (trees, depth, least gain), as if the forest had been grown with it.
+
+    Trees of a forest are independent, and a split is chosen without regard to
+    those below it. So the first trees, cut back to a depth and to splits of a
+    least gain, are a forest of that setting.
+    """
+    own = np.arange(len(forest.value))
+    grown = {}
+    for gain in {g for _, _, g in settings}:
+        cut = forest.gain < gain
+        grown[gain] = np.where(cut, own, forest.left), np.where(cut, own, forest.right)
+    sums = {(d, g): np.zeros(len(rows)) for _, d, g in settings}
+    out, line = np.zeros((len(rows), len(settings))), np.arange(len(rows))
+    for n, root in enumerate(forest.roots, 1):
+        for gain, (left, right) in grown.items():
+            at = np.full(len(rows), root)
+            for depth in range(max(d for d, g in sums if g == gain) + 1):
+                if (depth, gain) in sums:
+                    sums[depth, gain] += forest.value[at]
+                at = np.where(rows[line, forest.feature[at]] <= forest.threshold[at], left[at], right[at])
+        for i, (trees, depth, gain) in enumerate(settings):
+            if trees == n:
+                out[:, i] = sums[depth, gain] / n
+    return out
