@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from quarry.operators.encode import merge_levels, row_sum
 from quarry.operators.models import add_folds
-from quarry.session import fresh_output_path
+from quarry.operators.neighbors import local_outlier_factor
+from quarry.session import fresh_output_path, stored
 from quarry.sources import read_table
 
 PCA_COLUMNS = ["lot_area", "gr_liv_area", "total_bsmt_sf", "garage_area", "overall_qual", "overall_cond",
@@ -410,3 +411,11 @@ def _agglomerate(points: np.ndarray, weights: np.ndarray, linkage: str, clusters
         for p in members[root]:
             labels[p] = c
     return labels
+
+
+def local_outliers(spark: SparkSession, base_dir: str, k: int = 20, cut: int = 4) -> DataFrame:
+    """Local outlier factor of every house by size, area and grade; outliers score below the ``cut``-th lowest score."""
+    features = ["lot_area", "gr_liv_area", "total_bsmt_sf", "garage_area", "overall_qual"]
+    scores = stored(local_outlier_factor(read_table(spark, base_dir, "house_listings").dropna(subset=features), "house_id", features, k))
+    lowest = scores.select("score").orderBy("score").limit(cut).agg(F.max("score").alias("limit"))
+    return scores.crossJoin(F.broadcast(lowest)).select("house_id", "score", (F.col("score") < F.col("limit")).alias("outlier"))

@@ -1,7 +1,10 @@
 import math
 import random
 
-from quarry.operators.neighbors import knn_join
+import numpy as np
+import pytest
+
+from quarry.operators.neighbors import knn_join, local_outlier_factor
 
 
 def test_knn_matches_bruteforce_with_duplicates(spark):
@@ -18,3 +21,24 @@ def test_knn_matches_bruteforce_with_duplicates(spark):
         want = sorted((math.dist((a, b, c), (x, y, z)), qid) for qid, x, y, z in pts if qid != pid)[:5]
         mine = [nb for _, nb, _ in sorted(got[pid])]
         assert mine == [w[1] for w in want], pid
+
+
+def _brute_force_factor(x, k):
+    d = np.round(np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1)), 12)
+    np.fill_diagonal(d, np.inf)
+    reach = np.sort(d, axis=1)[:, k - 1]
+    near = d <= reach[:, None]
+    density = np.array([1 / (1e-10 + np.maximum(reach[n], d[i][n]).mean()) for i, n in enumerate(near)])
+    return np.array([-density[n].mean() / density[i] for i, n in enumerate(near)])
+
+
+def test_local_outlier_factor_with_ties_and_copies(spark):
+    rng = np.random.default_rng(3)
+    # Whole numbers tie often; one point has 30 copies, another lies far away.
+    x = np.concatenate([rng.integers(0, 12, (120, 2)), np.full((30, 2), 5), [[60, 60]]]).astype(float)
+    df = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(x)], "id long, a double, b double")
+    got = {r["id"]: r["score"] for r in local_outlier_factor(df, "id", ["a", "b"], k=6).collect()}
+    expected = _brute_force_factor(x, 6)
+    assert len(got) == len(x)
+    assert [got[i] for i in range(len(x))] == pytest.approx(expected.tolist(), rel=1e-9)
+    assert min(got, key=got.get) == int(np.argmin(expected))
