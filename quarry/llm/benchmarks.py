@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from quarry.llm.tables import corpus
 from quarry.llm.words import fold, mix, slices, words_of
 
-#: Positions of a run of words that count (1) or are ignored (0). With both, one changed word in ten leaves a match.
-MASKS = ("110110101", "101011011")
+#: Positions of a run of words that count (1) or are ignored (0). However the changes lie, one of these runs is left
+#: in every stretch of 12 words or more in which 80% agree.
+MASKS = ("110110101", "101011011", "11100000111", "1110111")
 
 
 def seed_hashes(hashes: np.ndarray, mask: str) -> np.ndarray:
@@ -65,14 +66,16 @@ def _overlaps(text: np.ndarray, items: _Items, masks: tuple[str, ...], share: fl
         a, b = max(int(items.first[item]), -shift), min(int(items.first[item + 1]), len(text) - shift)
         same = text[a + shift:b + shift] == items.hashes[a:b]
         needed = min(least, int(items.first[item + 1] - items.first[item]))
-        # The stretch with the most matches at `share` or more: a match earns 1 - share, a change costs share.
-        worth = np.concatenate([[0.0], np.cumsum(np.where(same, 1 - share, -share))])
-        start = np.minimum.accumulate(worth)
-        end = int(np.argmax(worth - start))
-        begin = int(np.argmin(worth[:end + 1]))
-        matching = int(same[begin:end].sum())
-        if end - begin >= needed and matching > found.get(item, (0, 0))[1]:
-            found[item] = (a + begin + shift, matching)
+        # A match earns 1 - share, a change costs share: a stretch worth 0 or more agrees in `share` of its words.
+        matches = np.concatenate([[0], np.cumsum(same)])
+        worth = matches - share * np.arange(len(matches))
+        # The longest such stretch before each end begins where the worth first is as low as at the end.
+        begin = np.searchsorted(-np.minimum.accumulate(worth), -worth - 1e-9)
+        matching = np.where(np.arange(len(matches)) - begin >= needed, matches - matches[begin], 0)
+        end = int(np.argmax(matching))
+        if matching[end] > found.get(item, (0, 0))[1]:
+            first = int(begin[end] + np.argmax(same[begin[end]:end]))
+            found[item] = (a + first + shift, int(matching[end]))
     return [(item, at, n) for item, (at, n) in found.items()]
 
 
@@ -98,9 +101,11 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, share: float = 0.8
     words are hashed by spaced masks that ignore some positions, so a substituted
     word need not hide a copy. Where a document's hash equals one of the benchmark,
     the two texts are laid over each other and compared word by word: they overlap
-    if ``share`` of the words agree over ``least`` words, or over the whole item
-    when it is shorter. Items shorter than every mask, null items and null or empty
-    documents match nothing. Repeated rows are reported once each.
+    if ``share`` of the words agree over ``least`` words or more, or over the whole
+    item when it is shorter. ``n_matching`` counts the equal words of the stretch
+    with the most, and ``first_word`` is the first of them. Items shorter than every
+    mask, null items and null or empty documents match nothing. Repeated rows are
+    reported once each.
 
     The benchmark is the query set: it is broadcast in parts of ``most_words``
     words, each compared with all documents where they are, without a shuffle.

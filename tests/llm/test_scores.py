@@ -1,3 +1,4 @@
+import itertools
 import math
 import re
 
@@ -98,3 +99,15 @@ def test_benchmark_passages_survive_substitutions(spark, table):
         got = benchmark_overlaps(table(docs), benchmark, most_words=most_words).collect()
         assert {(r.doc_id, r.item_id) for r in got} == {(1, 1), (1, 8), (2, 2), (5, 0)}
     assert {r.doc_id for r in without_benchmark(table(docs), benchmark).collect()} == {3, 4, *(r[0] for r in ODD)}
+
+
+def test_benchmark_passages_survive_changes_near_their_ends(spark, table):
+    item = prose(600, 15).split()
+    changes = [at for n in (1, 2, 3) for at in itertools.combinations(range(15), n)]
+    docs = [(i, " ".join("changed" if k in at else w for k, w in enumerate(item)), "a") for i, at in enumerate(changes)]
+    # Four changes leave 11 of 15 words, too few unless a stretch of 13 has two of them at most.
+    docs += [(1000, " ".join("changed" if k in (2, 5, 8, 11) else w for k, w in enumerate(item)), "a")]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    got = {r.doc_id: (r.first_word, r.n_matching) for r in benchmark_overlaps(table(docs), benchmark).collect()}
+    assert set(got) == set(range(len(changes)))
+    assert got[changes.index((2,))] == (0, 14) and got[changes.index((0, 14))] == (1, 13)
