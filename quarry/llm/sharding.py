@@ -6,23 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.order import group_key, running_total
-from quarry.llm.tables import corpus, shuffled, stored, with_row_ids
+from quarry.llm.tables import corpus, shuffled, stored, uniform, with_row_ids
 
 
 def assign_shards(rows: DataFrame, shards: int = 8, seed: int = 11) -> DataFrame:
     """Give each row (row: unique id, doc_id, source) a shard and a slot in it; returns row, shard, slot.
 
     Rows are shuffled by a seeded hash within their source. The k-th of n rows
-    of a source stands at (k + 1/2) / n of the whole order, so any stretch of it
-    has the sources in proportion, and the order is cut into equal parts. Shard
-    sizes differ by one row at most, and so does a source's share of a shard from
-    its exact part, but for the rounding at the cuts. Slots count from 0 without
-    gaps. A null source is a source of its own.
+    of a source stands at (k + offset) / n of the whole order, so any stretch of it
+    has the sources in proportion, and the order is cut into equal parts. The offset
+    is a seeded number in [0, 1) for each source, which spreads sources of a single
+    row or a few over all shards. Shard sizes differ by one row at most, and so does
+    a source's share of a shard from its exact part, but for the rounding at the
+    cuts. Slots count from 0 without gaps. A null source is a source of its own.
     """
     order = rows.select("row", group_key("source").alias("source"), shuffled(seed).alias("place"))
     ranked = running_total(order, ["source"], "place", ["row"], F.lit(1).cast("long"))
-    spread = ranked.select("row", F.lit(0).alias("all"), ((F.col("before") + 0.5) / F.col("total")).alias("fraction"),
-                           F.col("place").alias("tie"))
+    fraction = (F.col("before") + uniform(seed, F.col("source"))) / F.col("total")
+    spread = ranked.select("row", F.lit(0).alias("all"), fraction.alias("fraction"), F.col("place").alias("tie"))
     placed = running_total(stored(spread), ["all"], "fraction", ["tie", "row"], F.lit(1).cast("long"))
     shard = F.expr(f"before * {int(shards)} div total")
     first = F.expr(f"(shard * total + {int(shards) - 1}) div {int(shards)}")

@@ -56,6 +56,13 @@ def test_shards_are_equal_and_mixed(spark):
         assert all(abs(shares[source, s] - n / 7) <= 2 for s in range(7))
 
 
+def test_sources_of_one_row_reach_every_shard(spark):
+    rows = [(i, f"site {i}" if i % 3 == 0 else "big") for i in range(1200)]
+    got = assign_shards(spark.createDataFrame(rows, "row long, source string").selectExpr("*", "row as doc_id"), shards=8).collect()
+    single = Counter(r.shard for r in got if r.row % 3 == 0)
+    assert all(25 <= single[s] <= 75 for s in range(8)) and set(Counter(r.shard for r in got).values()) == {150}
+
+
 def test_pipeline_keeps_clean_documents_and_columns(spark, table, sf_tiny):
     docs = table(ODD + [(i, prose(i, 80), "ab"[i % 2]) for i in range(40)] + [(50, prose(3, 80), "a")])
     for name, stage in corpus_pipeline.STAGES[:3]:
