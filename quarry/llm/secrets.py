@@ -23,9 +23,14 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 _CLASSES = ((re.compile(r"[0-9a-fA-F]+"), 3.0), (re.compile(r"[A-Za-z0-9]+"), 3.6), (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.8))
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
-#: Long strings that are no secrets: UUIDs, dates and times, words joined by signs, numbers, placeholders of one repeated part.
-ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"\d{4}-\d\d-\d\d.*", r"[+/_=-]*([A-Za-z]+[+/_=-]+)*[A-Za-z]*",
-           r"[\d+/_=-]+", r"(?P<part>.{1,8})(?P=part)+.{0,7}")
+#: Runs of letters as words have them. They make up most of a name like getElementsByTagName, but a quarter of random letters.
+_WORD_PARTS = re.compile(r"[a-z]{3,}|[A-Z]{5,}")
+_WORD = r"([A-Z]+[a-z]*|[a-z]+)"
+
+#: Long strings that are no secrets: UUIDs, dates and times (numbers and words may follow), words joined by signs, numbers,
+#: placeholders of one repeated part.
+ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", rf"\d{{4}}-\d\d-\d\d(T\d+Z?)?([+/_=-]+(\d+Z?|{_WORD}))*[+/_=-]*",
+           rf"[+/_=-]*({_WORD}[+/_=-]+)*{_WORD}?", r"[\d+/_=-]+", r"(?P<part>.{1,8})(?P=part)+.{0,7}")
 
 
 def random_part(text: str, least_bits: float, window: int) -> tuple[int, int] | None:
@@ -55,6 +60,12 @@ def random_part(text: str, least_bits: float, window: int) -> tuple[int, int] |
     return None if first is None else (first, last)
 
 
+def _is_name(word: str) -> bool:
+    """Whether a string without digits consists of words for the greater part."""
+    letters = sum(map(str.isalpha, word))
+    return not any(map(str.isdigit, word)) and 2 * sum(map(len, _WORD_PARTS.findall(word))) >= letters
+
+
 def find_secrets(text: str | None, allowed: re.Pattern, window: int = 20) -> list[tuple[int, int, int]]:
     """(start, index of the kind in KINDS, end) of every secret in code points, sorted."""
     if not text:
@@ -64,8 +75,7 @@ def find_secrets(text: str | None, allowed: re.Pattern, window: int = 20) -> lis
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     for m in _CANDIDATE.finditer(text):
         word = m[0]
-        # Letters alone are a long word in some language, and an earlier find covers the rest.
-        if word.isalpha() or allowed.fullmatch(word) or any(a < m.end() and m.start() < b for a, k, b in found if k < 3):
+        if allowed.fullmatch(word) or _is_name(word) or any(a < m.end() and m.start() < b for a, k, b in found if k < 3):
             continue
         least_bits = next(bits for kind, bits in _CLASSES if kind.fullmatch(word))
         if part := random_part(word, least_bits, window):
@@ -79,8 +89,9 @@ def secret_spans(docs: DataFrame, window: int = 20, allowed: tuple[str, ...] = A
     Kinds: ``assign`` (a password, token or key given a value), ``access`` (cloud
     access key ids), ``hex`` (long digests and keys) and ``entropy``: strings in
     which some window of characters is as mixed as random ones of their character
-    class, unless they match ``allowed`` or lie in another find. Offsets count code
-    points, end exclusive. Null and empty texts have no spans; repeated rows come
+    class, unless they match ``allowed``, lie in another find or are names: no digits,
+    and half of the letters or more in runs as words have them. Letters of one case
+    alone always pass as a word. Offsets count code points, end exclusive. Null and empty texts have no spans; repeated rows come
     back as often as they occur; other columns are ignored.
     """
     allow_list = "|".join(f"(?:{pattern})" for pattern in allowed)

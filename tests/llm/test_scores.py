@@ -81,6 +81,16 @@ def test_secrets_by_format_and_by_entropy(table):
     assert re.fullmatch("|".join(f"(?:{p})" for p in ALLOWED), "some-long-name-of-a-file")
 
 
+def test_random_strings_without_digits_or_behind_a_date(table):
+    # The keys below are random letters made up for this test.
+    found = ["kQzVbNxWfRtLmYpHcJdG", "2024-05-17-Zx9Qm2Lp7Rt4Vb8Nc3Ks"]
+    names = ["getElementsByTagNameAndClass", "Donaudampfschifffahrtsgesellschaft", "2024-05-17T101500Z-2024-05-18",
+             "2024-05-17-quick-brown-fox-jumps", "src/main/java/org/example/FileReader", "-" * 60 + "é"]
+    rows = secret_spans(table([(i, text, "a") for i, text in enumerate(found + names)])).collect()
+    assert {r.doc_id for r in rows if [s.kind for s in r.spans] == ["entropy"]} == {0, 1}
+    assert all(not r.spans for r in rows if r.doc_id > 1)
+
+
 def test_entropy_of_sliding_windows():
     text = "aaaaaaaabcdefghijklmnoaaaaaaa"
     entropy = lambda w: -sum(w.count(c) / len(w) * math.log2(w.count(c) / len(w)) for c in set(w))
