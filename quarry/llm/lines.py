@@ -42,8 +42,8 @@ def drop_common_lines(docs: DataFrame, least_docs: int = 5, least_chars: int = 4
     row counts as a document: rows that share the largest id all keep the line,
     and a null id is smaller than any other. Other columns are ignored.
 
-    Two partitioned Bloom filters, merged from all tasks, hold the hashes seen
-    once and seen twice. Only lines found in the second are shuffled, to be
+    Cells whose counts stop at two, merged from all tasks, tell which hashes may
+    occur more than once. Only lines with such a hash are shuffled, to be
     counted exactly. Counting adds up within tasks first, and the join that
     returns the verdict reads stored tables, so adaptive execution can split a
     line that a third of all documents hold.
