@@ -8,6 +8,7 @@ a chance near 2^-60.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -136,3 +137,13 @@ def fold(texts: pa.Array) -> pa.Array:
         return texts
     return pa.Array.from_buffers(pa.large_string(), len(texts), [None, ends, pa.py_buffer(_FOLDED[np.frombuffer(data, np.uint8)])],
                                  offset=texts.offset)
+
+
+def pieces(text: str, boundary: re.Pattern, most: int = 1 << 20) -> Iterator[str]:
+    """``text`` in parts of about ``most`` characters, each cut before a match of ``boundary``."""
+    at = 0
+    while at < len(text):
+        cut = boundary.search(text, at + most)
+        end = cut.start() if cut else len(text)
+        yield text[at:end]
+        at = end
