@@ -11,7 +11,8 @@ import hashlib
 import heapq
 import os
 import re
-from collections.abc import Callable, Iterable, Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -30,7 +31,6 @@ from quarry.llm.words import pieces, slices
 _CHUNK, _BOUNDARY = re.compile(r".(?:[^ ]+|(?<=\s) )*", re.DOTALL), re.compile(r"(?<=\S) ")
 _SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 
-Chunk = tuple[str, bytes, int, int]
 Frame = tuple[np.ndarray, np.ndarray]
 
 
@@ -44,18 +44,22 @@ def _byte_of_sign() -> dict[str, int]:
 class TokenAligner:
     """Aligns the tokens of a byte-level BPE file (A) with those of a sentencepiece model (B)."""
 
-    def __init__(self, byte_level: str, pieces_model: str, most_known: int = 300_000):
+    def __init__(self, byte_level: str, pieces_model: str, most_known: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.a = Tokenizer.from_file(byte_level)
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_file=pieces_model)
-        byte = _byte_of_sign()
-        self.a_bytes = {i: bytes(byte[c] for c in token) for token, i in self.a.get_vocab(with_added_tokens=False).items()
-                        if all(c in byte for c in token)}
+        byte, signs = _byte_of_sign(), {i: token for token, i in self.a.get_vocab(with_added_tokens=False).items()}
+        self.a_bytes = [bytes(byte.get(c, 0) for c in signs.get(i, "")) for i in range(max(signs) + 1)]
         self.b_bytes = [self._piece_bytes(i) for i in range(self.b.vocab_size())]
-        if any(re.search(r"\S ", t.decode(errors="replace")) for t in (*self.a_bytes.values(), *self.b_bytes)):
+        if any(re.search(r"\S ", t.decode(errors="replace")) for t in (*self.a_bytes, *self.b_bytes)):
             raise ValueError("tokens that hold a space after another sign can't be aligned chunk by chunk")
-        self.most_known, self.known = most_known, {}
+        self.a_sizes, self.b_sizes = (np.array([len(t) for t in own], np.int64) for own in (self.a_bytes, self.b_bytes))
+        # How an id is written inside and at the end of its side of a group.
+        self.a_signs, self.b_signs = (np.array([f"{i}{end}" for i in range(n) for end in ends], object)
+                                      for n, ends in ((len(self.a_bytes), ",|"), (len(self.b_bytes), ",;")))
+        self.most_known: int = most_known
+        self.known: dict[str, tuple[bytes, bytes] | None] = {}
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
@@ -63,34 +67,34 @@ class TokenAligner:
             return bytes([int(piece[3:5], 16)])
         return b"" if self.b.is_control(i) or self.b.is_unknown(i) else piece.replace(_SPACE, " ").encode()
 
-    def _align(self, chunk: str, a: list[int], b: list[int]) -> Chunk | None:
-        """Groups as text, links as 64-bit numbers (A id above, B id below) and both token counts."""
-        a_bytes, b_bytes, whole = [self.a_bytes.get(i, b"") for i in a], [self.b_bytes[i] for i in b], chunk.encode()
-        if b"".join(a_bytes) != whole or b"".join(b_bytes) != whole:
-            return None
-        groups, links, i, j, first_a, first_b, end_a, end_b = [], [], 0, 0, 0, 0, len(a_bytes[0]), len(b_bytes[0])
-        while True:
-            links.append(a[i] << 32 | b[j])
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                groups.append(",".join(map(str, a[first_a:i])) + "|" + ",".join(map(str, b[first_b:j])))
-                first_a, first_b = i, j
-                if i == len(a):
-                    return ";".join(groups), np.array(links, np.int64).tobytes(), len(a), len(b)
-            end_a += len(a_bytes[i]) * step_a
-            end_b += len(b_bytes[j]) * step_b
-
-    def learn(self, chunks: Iterable[str]) -> None:
-        """Align the chunks not known yet. What is known is dropped when it grows too large."""
+    def learn(self, chunks: list[str]) -> None:
+        """Encode the chunks not known yet; None stands for one that a tokenizer doesn't reproduce."""
         if len(self.known) > self.most_known:
             self.known.clear()
         new = list({c for c in chunks if c not in self.known})
-        a = self.a.encode_batch_fast(new, add_special_tokens=False)
+        encoded = self.a.encode_batch_fast(new, add_special_tokens=False)
         # The model puts a space before each text, here the chunk's own.
-        b = self.b.encode([c[1:] for c in new], num_threads=1)
-        for chunk, own, other in zip(new, a, b):
-            self.known[chunk] = self._align(chunk, own.ids, other if len(chunk) > 1 else [self.b.piece_to_id(_SPACE)])
+        for chunk, own, b in zip(new, encoded, self.b.encode([c[1:] for c in new], num_threads=1)):
+            a, b, whole = own.ids, b if len(chunk) > 1 else [self.b.piece_to_id(_SPACE)], chunk.encode()
+            right = b"".join([self.a_bytes[i] for i in a]) == whole == b"".join([self.b_bytes[i] for i in b])
+            self.known[chunk] = (array("i", a).tobytes(), array("i", b).tobytes()) if right else None
+
+    def _align(self, a: np.ndarray, b: np.ndarray) -> tuple[str, np.ndarray]:
+        """The groups as text, each ended by a semicolon, and the links: A id in the upper half, B id in the lower."""
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        upto = np.searchsorted(b_ends, a_ends)  # the B token in which each A token ends
+        a_last = b_ends[upto] == a_ends
+        since = np.concatenate([[0], (upto + a_last)[:-1]])
+        times = upto - since + 1
+        links = np.repeat(a.astype(np.int64) << 32, times) | b[np.arange(times.sum()) - np.repeat(np.cumsum(times) - times - since, times)]
+        b_last = np.zeros(len(b), np.int64)
+        b_last[upto[a_last]] = 1
+        # A token stands after the other side's tokens of all earlier groups; B tokens also after the A tokens of their own.
+        a_upto, b_upto = (np.concatenate([[0], np.flatnonzero(last) + 1]) for last in (a_last, b_last))
+        signs = np.empty(len(a) + len(b), object)
+        signs[np.arange(len(a)) + b_upto[np.cumsum(a_last) - a_last]] = self.a_signs[2 * a + a_last]
+        signs[np.arange(len(b)) + a_upto[np.cumsum(b_last) - b_last + 1]] = self.b_signs[2 * b + b_last]
+        return "".join(signs.tolist()), links
 
     def text(self, text: str | None) -> tuple[int, int, int, int, str, np.ndarray, np.ndarray]:
         """n_a, n_b, n_groups, n_links, digest of the groups, distinct links and how often each occurs."""
@@ -101,18 +105,15 @@ class TokenAligner:
         digest, links, times = hashlib.sha256(), [], []
         for piece in pieces(" " + text, _BOUNDARY):
             chunks = _CHUNK.findall(piece)
-            if any(c not in self.known for c in chunks):
-                self.learn(chunks)
-                if any(c not in self.known for c in chunks):  # some were dropped to make room
-                    self.learn(chunks)
+            self.learn(chunks)
             found = [self.known[c] for c in chunks]
             if None in found:
                 return nothing
-            groups, own, a, b = zip(*found)
-            joined = ";".join(groups)
-            digest.update((";" * bool(n_a) + joined).encode())
-            n_a, n_b, n_groups = n_a + sum(a), n_b + sum(b), n_groups + joined.count("|")
-            for out, new in zip((links, times), np.unique(np.frombuffer(b"".join(own), np.int64), return_counts=True)):
+            a, b = (np.frombuffer(b"".join(own), np.int32) for own in zip(*found))
+            groups, own = self._align(a, b)
+            digest.update((";" * bool(n_a) + groups[:-1]).encode())
+            n_a, n_b, n_groups = n_a + len(a), n_b + len(b), n_groups + groups.count(";")
+            for out, new in zip((links, times), np.unique(own, return_counts=True)):
                 out.append(new)
         links, times = _summed(links, times)
         return n_a, n_b, n_groups, int(times.sum()), digest.hexdigest(), links, times
@@ -178,10 +179,7 @@ def _scan(aligner: Callable[[], TokenAligner], schema: pa.Schema, parts: int, mo
             return pa.RecordBatch.from_pylist(run, schema)
 
         for batch in slices(batches):
-            texts = batch.column("text").to_pylist()
-            # Short texts are aligned together; a long one is read piece by piece.
-            own.learn(c for t in texts if t and len(t) < 1 << 20 for c in _CHUNK.findall(" " + t))
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts):
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 n_a, n_b, n_groups, n_links, digest, pairs, often = own.text(text)
                 rows.append({"doc": len(rows), "doc_id": doc_id, "n_a": n_a, "n_b": n_b, "n_groups": n_groups,
                              "n_links": n_links, "groups_sha256": digest})
