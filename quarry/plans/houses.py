@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.encode import merge_levels, row_sum
 from quarry.operators.models import add_folds
-from quarry.operators.neighbors import local_outlier_factor
+from quarry.operators.neighbors import knn_impute, local_outlier_factor
 from quarry.session import fresh_output_path, stored
 from quarry.sources import read_table
 
@@ -419,3 +419,12 @@ def local_outliers(spark: SparkSession, base_dir: str, k: int = 20, cut: int = 4
     scores = stored(local_outlier_factor(read_table(spark, base_dir, "house_listings").dropna(subset=features), "house_id", features, k))
     lowest = scores.select("score").orderBy("score").limit(cut).agg(F.max("score").alias("limit"))
     return scores.crossJoin(F.broadcast(lowest)).select("house_id", "score", (F.col("score") < F.col("limit")).alias("outlier"))
+
+
+IMPUTED_COLUMNS = ["lot_frontage", "lot_area", "gr_liv_area", "total_bsmt_sf", "garage_area", "overall_qual", "year_built"]
+
+
+def imputed_houses(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Sizes, grade and year of every house, gaps filled by the mean of the ``k`` most similar houses that have the value."""
+    houses = _houses(spark, base_dir).select("house_id", *[F.col(c).cast("double").alias(c) for c in IMPUTED_COLUMNS])
+    return knn_impute(houses, "house_id", IMPUTED_COLUMNS, k)

@@ -4,7 +4,8 @@ import random
 import numpy as np
 import pytest
 
-from quarry.operators.neighbors import knn_join, local_outlier_factor
+from quarry.operators.neighbors import knn_impute, knn_join, local_outlier_factor
+from quarry.plans.houses import IMPUTED_COLUMNS, imputed_houses
 
 
 def test_knn_matches_bruteforce_with_duplicates(spark):
@@ -42,3 +43,46 @@ def test_local_outlier_factor_with_ties_and_copies(spark):
     assert len(got) == len(x)
     assert [got[i] for i in range(len(x))] == pytest.approx(expected.tolist(), rel=1e-9)
     assert min(got, key=got.get) == int(np.argmin(expected))
+
+
+def test_knn_with_small_leaves_extremes_and_missing_coordinates(spark):
+    rng = np.random.default_rng(8)
+    x = np.concatenate([rng.standard_normal((300, 4)), rng.integers(0, 3, (200, 4)), [[1e6, 0, 0, 0], [-1e6, 0, 0, 0]]])
+    x[rng.random(x.shape) < 0.1] = np.nan
+    df = spark.createDataFrame([(i, *(None if np.isnan(v) else float(v) for v in r)) for i, r in enumerate(x)],
+                               "id long, a double, b double, c double, d double")
+    got = {}
+    for r in knn_join(df, df, "id", ["a", "b", "c", "d"], 4, digits=9, leaf=15).orderBy("id", "rank").collect():
+        got.setdefault(r["id"], []).append((r["neighbor"], r["distance"]))
+    for i, own in enumerate(x):
+        gap = (x - own) ** 2
+        shared = (~np.isnan(gap)).sum(axis=1)
+        distance = np.sqrt(np.nansum(gap, axis=1) * 4 / np.maximum(shared, 1)).round(9)
+        want = sorted((d, j) for j, (d, s) in enumerate(zip(distance, shared)) if s and j != i)[:4]
+        assert [n for n, _ in got.get(i, [])] == [j for _, j in want], i
+        assert [d for _, d in got.get(i, [])] == pytest.approx([d for d, _ in want], abs=2e-9)
+
+
+def _brute_force_fill(x, k=5):
+    scaled, out = (x - np.nanmin(x, axis=0)) / (np.nanmax(x, axis=0) - np.nanmin(x, axis=0)), x.copy()
+    for i, c in np.argwhere(np.isnan(x)):
+        gap = (scaled - scaled[i]) ** 2
+        shared = (~np.isnan(gap)).sum(axis=1)
+        distance = np.where(np.isnan(x[:, c]) | (shared == 0), np.inf, np.nansum(gap, axis=1) * x.shape[1] / np.maximum(shared, 1))
+        near = np.lexsort((np.arange(len(x)), np.sqrt(distance).round(12)))[:k]
+        out[i, c] = x[near, c].mean() if np.isfinite(distance[near]).all() else np.nanmean(x[:, c])
+    return out
+
+
+def test_imputation_equals_brute_force(spark, sf_small):
+    got = imputed_houses(spark, sf_small).orderBy("house_id").toPandas()
+    raw = spark.read.parquet(f"{sf_small}/house_listings.parquet").orderBy("house_id").toPandas()
+    assert got.house_id.tolist() == raw.house_id.tolist()
+    want = _brute_force_fill(raw[IMPUTED_COLUMNS].to_numpy(float))
+    assert np.isclose(got[IMPUTED_COLUMNS].to_numpy(float), want, rtol=1e-9).all()
+
+
+def test_imputation_without_shared_coordinates(spark):
+    rows = spark.createDataFrame([(1, None, 2.0, None), (2, 4.0, None, None), (3, 6.0, None, None)], "id long, a double, b double, c double")
+    got = [tuple(r) for r in knn_impute(rows, "id", ["a", "b", "c"]).orderBy("id").collect()]
+    assert got == [(1, 5.0, 2.0, None), (2, 4.0, 2.0, None), (3, 6.0, 2.0, None)]
