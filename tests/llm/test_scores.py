@@ -1,10 +1,12 @@
 import itertools
 import math
 import re
+import tracemalloc
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from quarry.llm.benchmarks import benchmark_overlaps, without_benchmark
+from quarry.llm.benchmarks import benchmark_overlaps, best_overlap, without_benchmark
 from quarry.llm.quality import document_quality, quality_scores, train_quality
 from quarry.llm.rules import breaks_limits, judged, with_statistics
 from quarry.llm.secrets import ALLOWED, random_part, secret_spans
@@ -105,8 +107,8 @@ def test_benchmark_passages_survive_substitutions(spark, table):
     changed[6], changed[15] = "other", "word"
     docs = ODD + [(1, f"{prose(1, 50)} {items[1][1].upper()}. {prose(2, 9)}", "a"), (2, " ".join(changed), "a"), (3, prose(3, 90), "a"),
                   (4, f"{prose(4, 9)} {' '.join(items[3][1].split()[:9])}", "a"), (5, items[0][1].replace(" ", ", "), None)]
-    for most_words in (4_000_000, 20):
-        got = benchmark_overlaps(table(docs), benchmark, most_words=most_words).collect()
+    for most_bits in (1 << 29, 1 << 10):  # the small bitmap is full: every document takes part in the join
+        got = benchmark_overlaps(table(docs), benchmark, most_bits=most_bits).collect()
         assert {(r.doc_id, r.item_id) for r in got} == {(1, 1), (1, 8), (2, 2), (5, 0)}
     assert {r.doc_id for r in without_benchmark(table(docs), benchmark).collect()} == {3, 4, *(r[0] for r in ODD)}
 
@@ -121,3 +123,34 @@ def test_benchmark_passages_survive_changes_near_their_ends(spark, table):
     got = {r.doc_id: (r.first_word, r.n_matching) for r in benchmark_overlaps(table(docs), benchmark).collect()}
     assert set(got) == set(range(len(changes)))
     assert got[changes.index((2,))] == (0, 14) and got[changes.index((0, 14))] == (1, 13)
+
+
+def test_best_overlap_equals_all_alignments():
+    draw = np.random.default_rng(2)
+    for turn in range(60):
+        words = [2, 4, 1000][turn % 3]  # few different words repeat all the time
+        item, text = draw.integers(0, words, 13 + turn % 9).astype(np.uint64), draw.integers(0, words, 60).astype(np.uint64)
+        at = draw.integers(-6, 55)
+        for i in range(max(0, -at), min(len(item), 60 - at)):
+            text[at + i] = item[i] if draw.random() < 0.85 else 7777
+        want = 0
+        for shift in range(-len(item), 60):
+            same = [0 <= shift + i < 60 and text[shift + i] == item[i] for i in range(len(item))]
+            inside = [i for i in range(len(item)) if 0 <= shift + i < 60]
+            want = max([want, *(sum(same[a:b]) for a in inside for b in range(a + 13, inside[-1] + 2) if 10 * sum(same[a:b]) >= 8 * (b - a))])
+        got = best_overlap(text, item, cells=100) or (0, 0)
+        assert got[1] == want and (not want or text[got[0]] in item)
+
+
+def test_memory_is_bounded_where_words_repeat():
+    item = np.concatenate([np.zeros(100, np.uint64), np.arange(1, 101, dtype=np.uint64)])
+    tracemalloc.start()
+    assert best_overlap(np.zeros(200_000, np.uint64), item)[1] == 100
+    assert tracemalloc.get_traced_memory()[1] < 300e6
+    tracemalloc.stop()
+
+
+def test_no_documents_and_no_benchmark(spark, table):
+    none, items = spark.createDataFrame([], "item_id long, text string"), spark.createDataFrame([(1, prose(1, 30))], "item_id long, text string")
+    assert benchmark_overlaps(table([]), items).count() == benchmark_overlaps(table(ODD), none).count() == 0
+    assert without_benchmark(table(ODD), none).count() == len(ODD)
