@@ -59,6 +59,30 @@ def association_rules(itemsets: DataFrame, min_support: float = 0.0) -> DataFram
         .alias("conviction"))
 
 
+def basket_recommendations(basket_df: DataFrame, rules: DataFrame, rec_count: int = 3) -> DataFrame:
+    """For each basket: the codes that its applying rules suggest and that it doesn't hold yet, best lift first.
+
+    A rule applies when the basket holds all its antecedents. Rules are filed under
+    their rarest antecedent, so a basket meets only those it holds that code of, and
+    never the whole list of rules.
+    """
+    codes = rules.select(F.explode(F.concat("antecedents", "consequents")).alias("code")).distinct()
+    held = basket_df.select("basket", F.explode("items").alias("code")).join(codes, "code")
+    known = held.groupBy("basket").agg(F.collect_list("code").alias("known"))  # no other codes matter to the rules
+    counts = held.groupBy("code").agg(F.count("*").alias("n"))
+    suggested = (rules.select("antecedents", "lift", F.explode("consequents").alias("stock_code"))
+                 .groupBy("antecedents", "stock_code").agg(F.max("lift").alias("lift")))
+    filed = (rules.select("antecedents", F.explode("antecedents").alias("code")).distinct().join(counts, "code")
+             .groupBy("antecedents").agg(F.min_by("code", F.struct("n", "code")).alias("code")))
+    applying = (known.select("basket", "known", F.explode("known").alias("code")).join(filed, "code")
+                .where(F.size(F.array_except("antecedents", "known")) == 0))
+    best = (applying.join(suggested, "antecedents").where(~F.array_contains("known", F.col("stock_code")))
+            .groupBy("basket", "stock_code").agg(F.max("lift").alias("lift")))
+    w = Window.partitionBy("basket").orderBy(F.round("lift", 9).desc(), F.col("stock_code"))
+    return (best.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= rec_count)
+            .select("basket", "rank", "stock_code", "lift"))
+
+
 def rule_recommendations(rules: DataFrame, seeds: DataFrame | None = None, rec_count: int = 1) -> DataFrame:
     """For each seed code: consequent codes of rules whose antecedents hold it, best lift first.
 

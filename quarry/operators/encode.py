@@ -69,7 +69,7 @@ def level_table(df: DataFrame, columns: list[str], min_levels: int = 1, max_leve
         cond = cond & (F.size("levels") <= max_levels)
     counted = counted.where(cond)
     if drop_first:
-        counted = counted.withColumn("levels", F.slice("levels", 2, 1_000_000))
+        counted = counted.withColumn("levels", F.slice("levels", F.lit(2), F.size("levels")))
     return counted.select("column", F.explode("levels").alias("level"))
 
 
@@ -159,7 +159,7 @@ def auto_impute(df: DataFrame, key: str, target: str | None, max_levels: int = 2
 
 def title_of(name_col: str = "name") -> Column:
     n = q(name_col)
-    after = F.substring(n, F.instr(n, ", ") + 2, 1_000_000)
+    after = F.substring(n, F.instr(n, ", ") + 2, F.length(n))
     return F.when(F.instr(n, ", ") > 0, F.trim(F.substring_index(after, ".", 1)))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from quarry.operators import baskets as B
 from quarry.operators.outliers import clamp
 from quarry.operators.profile import quantile_expr
-from quarry.session import write_table
+from quarry.session import stored, write_table
 from quarry.sources.tables import nan_to_null, table_path
 
 # Declared schema of raw invoice lines.
@@ -171,6 +171,14 @@ def retail_rule_recommendations(spark: SparkSession, base_dir: str, country: str
     return B.rule_recommendations(rules, seed_df, rec_count)
 
 
+def retail_basket_recommendations(spark: SparkSession, base_dir: str, country: str = "Nordavia",
+                                  min_support: float = 0.01, rec_count: int = 3) -> DataFrame:
+    """For every invoice of one country, products to suggest beside those in the basket."""
+    own = stored(country_baskets(spark, base_dir, country))
+    rules = stored(B.association_rules(B.frequent_itemsets(own, min_support)[0], min_support))
+    return B.basket_recommendations(own, rules, rec_count).withColumnRenamed("basket", "invoice")
+
+
 def retail_daily_revenue_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily revenue and cancellations per country, computed as a stream over invoice lines."""
     from quarry.session import fresh_output_path

@@ -4,7 +4,8 @@ Loads stream in file order under a declared schema. Each micro-batch
 quarantines invalid rows (null or negative sales, with a reason) and merges
 valid ones into the curated table: per (sale_date, store, item) the row
 loaded last wins (ties: larger sales), and ``versions`` counts every load
-of the key. The merged table is written as a new snapshot per batch, so a
+of the key. A key with invalid loads only stays in the table with null sales, so
+that its loads still count when a valid one arrives; readers don't see it. The merged table is written as a new snapshot per batch, so a
 restart from the checkpoint reprocesses at most the unfinished batch and
 produces the same snapshot again.
 """
@@ -49,7 +50,7 @@ def run_demand_upsert(spark: SparkSession, source: str, root: str, max_files_per
             incoming = state.select(*KEYS, "sales", "loaded_at", F.col("versions").alias("__weight")) \
                 .unionByName(incoming)
         merged = reduce_valid_latest(incoming, KEYS, ["loaded_at", "sales"], invalid_reason().isNull(),
-                                     weight_col="__weight")
+                                     weight_col="__weight", keep_invalid=True)
         write_batch(merged, curated_root, batch_id)
         batch.unpersist()
 
@@ -60,4 +61,4 @@ def run_demand_upsert(spark: SparkSession, source: str, root: str, max_files_per
     if snap is None:
         return spark.createDataFrame([], "sale_date date, store long, item long, sales double, "
                                          "loaded_at timestamp_ntz, versions long")
-    return snap.select(*KEYS, "sales", "loaded_at", "versions")
+    return snap.where("sales is not null").select(*KEYS, "sales", "loaded_at", "versions")

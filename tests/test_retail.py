@@ -1,5 +1,6 @@
 import itertools
 import math
+import random
 
 from pyspark.sql import functions as F
 
@@ -80,3 +81,34 @@ def test_country_jobs_run(spark, sf_small):
     rules = R.retail_country_rules(spark, sf_small)
     assert rules.count() >= 0
     R.retail_rule_recommendations(spark, sf_small).collect()
+
+
+def _suggestions(baskets, rules, count=3):
+    out = set()
+    for name, items in baskets:
+        best = {}
+        for r in rules:
+            if set(r["antecedents"]) <= set(items):
+                for code in set(r["consequents"]) - set(items):
+                    best[code] = max(best.get(code, 0), r["lift"])
+        ranked = sorted(best.items(), key=lambda x: (-round(x[1], 9), x[0]))[:count]
+        out |= {(name, i + 1, code, lift) for i, (code, lift) in enumerate(ranked)}
+    return out
+
+
+def test_basket_recommendations_equal_brute_force(spark, sf_small):
+    for base, support in ((sf_small, 0.01), (sf_small, 0.004)):
+        baskets = R.country_baskets(spark, base, "Nordavia")
+        rules = B.association_rules(B.frequent_itemsets(baskets, support)[0], support).collect()
+        got = {tuple(r) for r in R.retail_basket_recommendations(spark, base, min_support=support).collect()}
+        assert got == _suggestions([tuple(r) for r in baskets.collect()], rules)
+
+
+def test_basket_recommendations_on_made_up_baskets(spark):
+    draw = random.Random(6)
+    rows = [(str(i), sorted({c for c in "abcdefg" if draw.random() < 0.5} | ({"a", "b"} if i % 3 else set()))) for i in range(60)]
+    baskets = spark.createDataFrame([r for r in rows if r[1]] + [("other", ["z"])], "basket string, items array<string>")
+    rules = B.association_rules(B.frequent_itemsets(baskets, 0.1)[0])
+    want = _suggestions([tuple(r) for r in baskets.collect()], rules.collect())
+    got = {tuple(r) for r in B.basket_recommendations(baskets, rules).collect()}
+    assert want and {(b, n, c, round(v, 9)) for b, n, c, v in got} == {(b, n, c, round(v, 9)) for b, n, c, v in want}

@@ -25,6 +25,17 @@ def test_demand_stream_in_many_batches_and_restart(spark, sf_small):
     assert a == sorted(map(tuple, DM.curate(loads).select(*first.columns).collect()))
 
 
+def test_invalid_loads_of_an_earlier_batch_count_as_versions(spark):
+    source, root = (tempfile.mkdtemp(prefix="quarry-loads-") for _ in range(2))
+    day = "timestamp_ntz'2020-01-02', date'2020-01-01', 1L, 2L"
+    for number, sales in enumerate(("double(null)", "-3.0d", "5.0d")):  # two bad loads, then a good one
+        spark.sql(f"select * from values ({sales}, {day}), ({sales}, {day.replace('2L', str(number + 7) + 'L')}) "
+                  "as t(sales, loaded_at, sale_date, store, item)").select(*DM.KEYS, "sales", "loaded_at").coalesce(1).write.parquet(f"{source}/{number}")
+        got = run_demand_upsert(spark, f"{source}/*", root, max_files_per_trigger=1)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, DM.curate(spark.read.parquet(f"{source}/*")).select(*got.columns).collect()))
+    assert {r["item"]: r["versions"] for r in got.collect()} == {2: 3, 9: 1}
+
+
 def test_revenue_stream_matches_sql(spark, sf_small):
     assert_matches_sql(R.retail_daily_revenue_stream(spark, sf_small), R.RETAIL_DAILY_REVENUE_SQL, sf_small)
 
