@@ -167,3 +167,17 @@ def forest_scores(forest: Forest, rows: np.ndarray, settings: list[tuple[int, in
             if trees == n:
                 out[:, i] = sums[depth, gain] / n
     return out
+
+
+def staged_scores(forest: Forest, weights: list[float], rows: np.ndarray) -> np.ndarray:
+    """Sum of the weighted trees' outputs for every row after each tree; trees are added one at a time."""
+    out, line = np.zeros((len(rows), len(forest.roots))), np.arange(len(rows))
+    for tree, (root, weight) in enumerate(zip(forest.roots, weights)):
+        at = np.full(len(rows), root)
+        while True:
+            down = np.where(rows[line, forest.feature[at]] <= forest.threshold[at], forest.left[at], forest.right[at])
+            if (down == at).all():
+                break
+            at = down
+        out[:, tree] = weight * forest.value[at]
+    return np.cumsum(out, axis=1)

@@ -1,9 +1,15 @@
+import datetime as dt
 import math
+import tempfile
 
+import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from quarry.operators import series as S
+from quarry.operators.trees import load_forest, staged_scores
 from quarry.plans import demand as DM
 from tests.helpers import assert_matches_sql
 
@@ -88,3 +94,31 @@ def test_ewm_survives_a_long_gap(spark):
     got = [r["ewm_a05_lag_1"] for r in S.with_ewm_means(df, "v", ["s"], "t", [0.5], [1]).orderBy("t").collect()]
     want = (4.0 + 0.5 * 2.0) / 1.5
     assert got[0] is None and all(abs(v - want) < 1e-12 for v in got[2:])
+
+
+def test_boosting_stops_after_rounds_without_a_lower_error(spark, sf_tiny):
+    rows = DM.demand_boosting_rounds(spark, sf_tiny, max_rounds=24, patience=4, block=6).orderBy("round").collect()
+    valid = [r["valid_smape"] for r in rows]
+    best = valid.index(min(valid))
+    assert [r["round"] for r in rows] == list(range(1, len(rows) + 1))
+    assert [r["chosen"] for r in rows] == [i == best for i in range(len(rows))] and len(rows) == min(24, best + 1 + 4)
+
+
+def test_chosen_round_beats_last_years_sales(spark, sf_small):
+    chosen = DM.demand_boosting_rounds(spark, sf_small, max_rounds=30).where("chosen").first()
+    history = DM.curate(DM.read_loads(spark, sf_small)).select("store", "item", "sale_date", "sales").toPandas()
+    earlier = history.assign(sale_date=history.sale_date + dt.timedelta(days=364))
+    pairs = history.merge(earlier, on=["store", "item", "sale_date"]).query("sale_date >= @dt.date(2022, 10, 1)")
+    size = pairs.sales_x + pairs.sales_y
+    assert chosen["valid_smape"] < 200 * ((pairs.sales_x - pairs.sales_y).abs() / size.where(size > 0, 1)).mean()
+
+
+def test_staged_scores_add_up_to_the_model(spark, sf_tiny):
+    rows = spark.range(300).selectExpr("double(id % 17) as a", "double(id % 5) as b", "double(id % 17 * (id % 5)) as label")
+    rows = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)
+    model = GBTRegressor(labelCol="label", maxIter=5, maxDepth=3, seed=1).fit(rows)
+    path = f"{tempfile.mkdtemp(prefix='quarry-model-')}/trees"
+    model.save(path)
+    x = np.array([r["features"].toArray() for r in rows.collect()])
+    staged = staged_scores(load_forest(spark, path), list(model.treeWeights), x)
+    assert np.allclose(staged[:, -1], [r["prediction"] for r in model.transform(rows).collect()]) and staged.shape == (300, 5)
