@@ -109,7 +109,8 @@ def mann_whitney(df: DataFrame, value: str, arm: Column) -> DataFrame:
     out = agg.crossJoin(ties).select(F.col("n_a").cast("long").alias("n_a"),
                                      F.col("n_b").cast("long").alias("n_b"), u.alias("u"),
                                      F.when(sigma > 0, z).alias("z"))
-    return out.withColumn("p_value", S.normal_two_sided_p(F.col("z")))
+    # The continuity correction makes z negative where the ranks hardly differ: twice the tail is then above 1 and capped.
+    return out.withColumn("p_value", S.normal_two_sided_p(F.when(F.col("z") < 0, 0.0).otherwise(F.col("z"))))
 
 
 def two_sample_t(df: DataFrame, value: str, arm: Column) -> DataFrame:

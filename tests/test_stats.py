@@ -91,6 +91,12 @@ def test_mann_whitney_matches_bruteforce(groups):
     assert math.isclose(r["p_value"], 2 * D.norm_sf(z), rel_tol=1e-9)
 
 
+def test_mann_whitney_p_is_one_where_ranks_hardly_differ(spark):
+    df = spark.createDataFrame([(v, a) for v in (1.0, 2.0, 3.0) for a in (True, False)], "v double, a boolean")
+    r = stats.mann_whitney(df, "v", F.col("a")).first()
+    assert r["z"] < 0 and r["p_value"] == 1.0
+
+
 def test_t_tests(groups):
     df, rows = groups
     data = _clean(rows)
