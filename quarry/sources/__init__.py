@@ -1,4 +1,4 @@
-"""Readers: Parquet tables, CSV files and folders, spreadsheet workbooks."""
+"""Readers: Parquet tables, CSV files and folders."""
 
 from quarry.sources.tables import read_table, nan_to_null
 
