@@ -2,12 +2,10 @@
 
 Loads stream in file order under a declared schema. Each micro-batch
 quarantines invalid rows (null or negative sales, with a reason) and merges
-valid ones into the curated table: per (sale_date, store, item) the row
-loaded last wins (ties: larger sales), and ``versions`` counts every load
-of the key. A key with invalid loads only stays in the table with null sales, so
-that its loads still count when a valid one arrives; readers don't see it. The merged table is written as a new snapshot per batch, so a
-restart from the checkpoint reprocesses at most the unfinished batch and
-produces the same snapshot again.
+its rows into the curated table by the rules of ``quarry.plans.demand``,
+rewriting only the buckets that it touches. The micro-batch's number is that of
+the load, so a restart from the checkpoint repeats at most the unfinished
+micro-batch and counts no load twice.
 """
 
 from __future__ import annotations
@@ -15,19 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.upsert import reduce_valid_latest
-from quarry.plans.demand import DEMAND_SCHEMA, KEYS, invalid_reason
-from quarry.streaming.batches import complete_batches, write_batch
-
-
-def latest_snapshot(spark: SparkSession, curated_root: str, before: int | None = None) -> DataFrame | None:
-    done = complete_batches(spark, curated_root)
-    ids = [b for b in done if before is None or b < before]
-    return spark.read.parquet(done[max(ids)]) if ids else None
+from quarry.plans.demand import DEMAND_SCHEMA, curated_rows, curated_table, invalid_reason
+from quarry.sources.tables import nan_to_null
+from quarry.streaming.batches import write_batch
 
 
 def run_demand_upsert(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None,
-                      file_glob: str | None = None) -> DataFrame:
+                      file_glob: str | None = None, buckets: int = 64) -> DataFrame:
     """Stream the files of folder ``source`` (optionally only names matching ``file_glob``) into ``root``.
 
     ``root`` receives curated/, quarantine/ and checkpoint/; the curated table is returned.
@@ -37,28 +29,15 @@ def run_demand_upsert(spark: SparkSession, source: str, root: str, max_files_per
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    loads = reader.parquet(source)
-    curated_root, quarantine_root = f"{root}/curated", f"{root}/quarantine"
+    curated = curated_table(spark, f"{root}/curated", buckets)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("sales", F.when(F.isnan("sales"), None).otherwise(F.col("sales"))).cache()
-        write_batch(batch.where(invalid_reason().isNotNull()).withColumn("reason", invalid_reason()),
-                    quarantine_root, batch_id)
-        incoming = batch.select(*KEYS, "sales", "loaded_at", F.lit(1).cast("long").alias("__weight"))
-        state = latest_snapshot(spark, curated_root, before=batch_id)
-        if state is not None:
-            incoming = state.select(*KEYS, "sales", "loaded_at", F.col("versions").alias("__weight")) \
-                .unionByName(incoming)
-        merged = reduce_valid_latest(incoming, KEYS, ["loaded_at", "sales"], invalid_reason().isNull(),
-                                     weight_col="__weight", keep_invalid=True)
-        write_batch(merged, curated_root, batch_id)
+        batch = nan_to_null(batch).cache()
+        write_batch(batch.where(invalid_reason().isNotNull()).withColumn("reason", invalid_reason()), f"{root}/quarantine", batch_id)
+        curated.upsert(batch.withColumn("versions", F.lit(1)), batch_id)
         batch.unpersist()
 
-    query = (loads.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{root}/checkpoint")
+    query = (reader.parquet(source).writeStream.foreachBatch(upsert).option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    snap = latest_snapshot(spark, curated_root)
-    if snap is None:
-        return spark.createDataFrame([], "sale_date date, store long, item long, sales double, "
-                                         "loaded_at timestamp_ntz, versions long")
-    return snap.where("sales is not null").select(*KEYS, "sales", "loaded_at", "versions")
+    return curated_rows(curated)
