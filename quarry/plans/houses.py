@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from quarry.operators.encode import merge_levels, row_sum
 from quarry.operators.models import add_folds
 from quarry.operators.neighbors import knn_impute, local_outlier_factor
+from quarry.operators.regressors import cross_validated_errors
 from quarry.session import fresh_output_path, stored
 from quarry.sources import read_table
 
@@ -304,6 +305,17 @@ def house_price_regression(spark: SparkSession, base_dir: str, folds: int = 5) -
     return spark.read.schema("house_id long, predicted_price double").option("header", True).csv(f"{run}/predictions")
 
 
+def model_leaderboard_regression(spark: SparkSession, base_dir: str, folds: int = 5) -> DataFrame:
+    """Cross-validated error, in price units, of eleven regression families on the priced houses."""
+    houses = _houses(spark, base_dir)
+    texts = [f.name for f in houses.schema if f.dataType.simpleString() == "string"]
+    numbers = [c for c in houses.columns if c not in (*texts, "house_id", "sale_price")]
+    priced = add_folds(houses.where(F.col("sale_price").isNotNull()), "house_id", folds)
+    errors = cross_validated_errors(priced, "house_id", "sale_price", numbers, texts,
+                                    ["overall_qual", "gr_liv_area", "total_bsmt_sf", "garage_area", "year_built"])
+    return spark.createDataFrame(list(errors.items()), "model string, cv_rmse double")
+
+
 KMEANS_COLUMNS = ["lot_area", "gr_liv_area", "total_bsmt_sf", "garage_area", "overall_qual", "overall_cond",
                   "year_built", "year_remod_add"]
 
