@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import evaluation, sampling, stats
+from quarry.operators.comparisons import compare_arms
+from quarry.session import fresh_output_path
 from quarry.sources import read_table
 
 
@@ -114,6 +116,20 @@ def course_questions_ab_test(spark: SparkSession, base_dir: str, alpha: float =
                       test.alias("test"), p.alias("p_value"), (p < alpha).alias("different"))
 
 
+def course_progress_comparison(spark: SparkSession, base_dir: str, alpha: float = 0.05) -> DataFrame:
+    """Do learners at different progress rate a course differently? One verdict for each course.
+
+    The arms are learners who watched up to 10, 45, 75 and 100 percent. Where an arm differs,
+    a table beside the result tells which pairs do.
+    """
+    progress = F.col("progress")
+    arm = F.when(progress <= 10, "0-10").when(progress <= 45, "10-45").when(progress <= 75, "45-75").otherwise("75-100")
+    reviews = read_table(spark, base_dir, "course_reviews").where(progress.isNotNull()).select("course_id", "rating", arm.alias("arm"))
+    verdicts, pairs = compare_arms(reviews, "course_id", "rating", "arm", alpha=alpha)
+    pairs.write.parquet(fresh_output_path(spark, "course_progress_pairs"))
+    return verdicts
+
+
 def score_roc_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """ROC points and exact area of fare as a survival score."""
     return evaluation.roc_curve(_passengers(spark, base_dir), F.col("fare"), F.col("survived"))

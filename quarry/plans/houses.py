@@ -15,9 +15,10 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.encode import merge_levels, row_sum
+from quarry.operators.encode import merge_levels, one_hot_wide, rare_encode, row_sum
 from quarry.operators.models import add_folds
 from quarry.operators.neighbors import knn_impute, local_outlier_factor
+from quarry.operators.outliers import clamp, fence_bounds
 from quarry.operators.regressors import cross_validated_errors
 from quarry.session import fresh_output_path, stored
 from quarry.sources import read_table
@@ -264,9 +265,28 @@ def prepare_houses(df: DataFrame) -> DataFrame:
     })
 
 
+MEASURES = ["lot_frontage", "lot_area", "total_bsmt_sf", "first_flr_sf", "second_flr_sf", "gr_liv_area", "garage_area"]
+
+
+def encode_houses(df: DataFrame, rare_share: float = 0.01) -> DataFrame:
+    """Fully numeric house table: measures capped, gaps filled, levels merged, features derived, text turned into flags.
+
+    Grades become numbers and their text is dropped, as are text columns with one level only
+    after merging. Levels rarer than ``rare_share`` share a flag. Only ``sale_price`` may be null,
+    and numbers that no house has.
+    """
+    caps = fence_bounds(df, MEASURES, q1=0.05, q3=0.95)
+    capped = df.withColumns({c: clamp(c, lo, hi) for c, (lo, hi) in caps.items()})
+    out = prepare_houses(capped).drop("kitchen_qual", "bsmt_qual", "garage_qual", "pool_qc")
+    out = out.withColumns({"lot_shape": merge_levels(F.col("lot_shape"), {"IR": ["IR1", "IR2", "IR3"]}),
+                           "has_alley": (F.col("alley") != "None").cast("int"), "has_fence": (F.col("fence") != "None").cast("int")})
+    texts = [f.name for f in out.schema if f.dataType.simpleString() == "string"]
+    return one_hot_wide(rare_encode(out, texts, rare_share), texts, drop_first=True)
+
+
 def house_price_prep(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The prepared house table that the price models train on."""
-    return prepare_houses(_houses(spark, base_dir))
+    """Every house with numbers only, ready for any regression model."""
+    return encode_houses(_houses(spark, base_dir))
 
 
 HOUSE_MODEL_FEATURES = ["overall_qual", "overall_cond", "gr_liv_area", "total_sf", "house_age", "remod_age",

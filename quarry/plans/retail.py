@@ -142,6 +142,40 @@ def approx_monthly_customers(spark: SparkSession, base_dir: str, rsd: float = 0.
         F.approx_count_distinct("customer_id", rsd).alias("customers"), F.count(F.lit(1)).alias("lines"))
 
 
+def cohort_retention(lines: DataFrame) -> DataFrame:
+    """Of the customers who first bought in a month, how many bought again in each later month up to the last one."""
+    bought = lines.where(F.col("customer_id").isNotNull() & ~F.col("invoice").startswith("C") & (F.col("quantity") > 0) & (F.col("price") > 0))
+    month = F.trunc("invoice_date", "month")
+    months = bought.select("customer_id", month.alias("month")).distinct()  # a customer has one row a month from here on
+    cohorts = months.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    active = stored(cohorts.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active")))
+    # Months times months at most, whatever the number of customers.
+    sizes = active.where(F.col("cohort") == F.col("month")).select("cohort", F.col("active").alias("customers"))
+    last = active.agg(F.max("month").alias("last"))
+    grid = sizes.crossJoin(F.broadcast(last)).withColumn("month", F.explode(F.expr("sequence(cohort, last, interval 1 month)")))
+    joined = grid.join(active, ["cohort", "month"], "left").withColumn("active", F.coalesce("active", F.lit(0)).cast("long"))
+    return joined.select("cohort", F.months_between("month", "cohort").cast("int").alias("months_since"), "customers", "active",
+                         (F.col("active") / F.col("customers")).alias("retention"))
+
+
+def retail_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer retention by month of first purchase."""
+    return cohort_retention(read_retail_lines(spark, base_dir))
+
+
+RETAIL_COHORT_RETENTION_SQL = """
+WITH m AS (
+  SELECT DISTINCT customer_id, date_trunc('month', invoice_date)::DATE AS month FROM retail_lines
+  WHERE customer_id IS NOT NULL AND invoice NOT LIKE 'C%' AND quantity > 0 AND price > 0
+), c AS (SELECT *, min(month) OVER (PARTITION BY customer_id) AS cohort FROM m),
+s AS (SELECT cohort, count(DISTINCT customer_id) AS customers FROM c GROUP BY cohort),
+g AS (SELECT cohort, customers, unnest(generate_series(cohort, (SELECT max(month) FROM m), INTERVAL 1 MONTH))::DATE AS month FROM s)
+SELECT g.cohort, date_diff('month', g.cohort, g.month)::INT AS months_since, customers, count(c.customer_id) AS active,
+  count(c.customer_id) / customers AS retention
+FROM g LEFT JOIN c ON c.cohort = g.cohort AND c.month = g.month GROUP BY g.cohort, g.month, customers
+"""
+
+
 def country_baskets(spark: SparkSession, base_dir: str, country: str) -> DataFrame:
     lines = clean_lines(read_retail_lines(spark, base_dir)).where(F.col("country") == country)
     return B.baskets(lines, "invoice", "stock_code", "quantity")

@@ -1,4 +1,5 @@
 import math
+import os
 
 import numpy as np
 import pytest
@@ -67,3 +68,21 @@ def test_elbow_and_hierarchy(spark, sf_small):
     assert len(e) == 18 and sum(r["elbow"] for r in e) == 1
     h = H.hierarchical_clusters(spark, sf_small).collect()
     assert {r["cluster"] for r in h} == {1, 2, 3, 4, 5}
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_prepared_houses_are_numbers(spark, data_root, size):
+    folder = os.path.join(data_root, size)
+    out, raw = H.house_price_prep(spark, folder).cache(), spark.read.parquet(f"{folder}/house_listings.parquet")
+    assert not [f.name for f in out.schema if f.dataType.simpleString() == "string"]
+    row = out.agg(F.count(F.lit(1)), *[F.count(F.when(F.isnan(F.col(f"`{c}`").cast("double")), None).otherwise(F.col(f"`{c}`")))
+                                       for c in out.columns if c != "sale_price"]).first()
+    assert set(row) == {raw.count()}
+    assert out.agg(F.max("lot_area")).first()[0] < raw.agg(F.max("lot_area")).first()[0]
+
+
+def test_regression_leaderboard(spark, sf_small):
+    got = {r["model"]: r["cv_rmse"] for r in H.model_leaderboard_regression(spark, sf_small).collect()}
+    spread = spark.read.parquet(f"{sf_small}/house_listings.parquet").agg(F.stddev("sale_price")).first()[0]
+    assert len(got) == 11 and all(0 < error < spread for error in got.values())
+    assert max(got["linear"], got["ridge"], got["forest"], got["support_vector"]) < 0.75 * spread
