@@ -1,20 +1,28 @@
 """Basket analysis: baskets, frequent itemsets, association rules and rule-based recommendations.
 
-Frequent itemsets come from MLlib's parallel FP-growth, which mines
-conditional pattern bases per item group on the executors. Rules are
+Frequent itemsets are counted level by level: tasks hold their baskets as one
+bitmap for each frequent item and return how many baskets hold each candidate
+set, so the work grows with the baskets and only counts leave a task. Rules are
 expanded from the itemsets with array expressions (every split of every
-itemset by bit mask) and priced by joining subset supports: no Python, no
-dense basket-by-item matrix.
+itemset by bit mask) and priced by joining subset supports: no dense
+basket-by-item matrix.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections import defaultdict
+from collections.abc import Iterator
 
-from pyspark.ml.fpm import FPGrowth
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import stored
+
 
 def baskets(lines: DataFrame, basket: str, item: str, quantity: str) -> DataFrame:
     """(basket, items): an item is in a basket when its summed quantity there is > 0."""
@@ -22,19 +30,59 @@ def baskets(lines: DataFrame, basket: str, item: str, quantity: str) -> DataFram
     return per.groupBy(F.col(basket).alias("basket")).agg(F.array_sort(F.collect_set(item)).alias("items"))
 
 
+def _candidates(sets: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
+    """The sets of one item more whose subsets are all among ``sets``, which are sorted and equally long."""
+    known, endings = set(sets), defaultdict(list)
+    for s in sets:
+        endings[s[:-1]].append(s[-1])
+    pairs = ((*start, *ends) for start, last in endings.items() for ends in itertools.combinations(last, 2))
+    return [c for c in pairs if all(c[:i] + c[i + 1:] in known for i in range(len(c) - 2))]
+
+
+def _baskets_holding(basket_df: DataFrame, codes: list[str], sets: list[tuple[int, ...]], least: int, block: int = 1024) -> dict[tuple, int]:
+    """Each of ``sets`` (places in ``codes``) that at least ``least`` baskets hold, with their number."""
+    shared = basket_df.sparkSession.sparkContext.broadcast((pa.array(codes, pa.string()), np.array(sets, np.int32)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, wanted = shared.value
+        found = np.zeros(len(wanted), np.int64)
+        for batch in batches:
+            items = batch.column("items")
+            code = pc.index_in(items.flatten(), value_set=known)
+            basket = pc.list_parent_indices(items).filter(code.is_valid()).to_numpy()
+            held = np.zeros((len(known), -(-batch.num_rows // 64) * 64), bool)
+            held[code.drop_null().to_numpy(), basket] = True
+            bits = np.packbits(held, axis=1).view(np.uint64)
+            for i in range(0, len(wanted), block):
+                both = bits[wanted[i:i + block, 0]]
+                for place in wanted[i:i + block, 1:].T:
+                    both &= bits[place]
+                found[i:i + block] += np.bitwise_count(both).sum(axis=1, dtype=np.int64)
+        some = np.flatnonzero(found)
+        yield pa.record_batch([pa.array(some), pa.array(found[some])], ["i", "n"])
+
+    totals = basket_df.select("items").mapInArrow(count, "i long, n long").groupBy("i").agg(F.sum("n").alias("n"))
+    return {sets[r["i"]]: r["n"] for r in totals.where(F.col("n") >= least).orderBy("i").collect()}
+
+
 def frequent_itemsets(basket_df: DataFrame, min_support: float = 0.01, min_baskets: int = 2) -> tuple[DataFrame, int]:
-    """Itemsets in at least ``min_support`` of baskets and ``min_baskets`` baskets; returns (itemsets, N)."""
+    """Itemsets in at least ``min_support`` of baskets and ``min_baskets`` baskets; returns (itemsets, N).
+
+    The driver holds the itemsets found. Their number depends on the support, not on the number of baskets.
+    """
+    basket_df = stored(basket_df.select("items"))  # every level passes over the baskets
     n = basket_df.count()
-    if n == 0:
-        empty = basket_df.sparkSession.createDataFrame([], "items array<string>, size int, baskets long, support double")
-        return empty, 0
-    min_count = max(math.ceil(min_support * n - 1e-9), min_baskets)
-    fp = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n, minConfidence=1.0)
-    sets = fp.fit(basket_df.select("items")).freqItemsets
-    out = sets.where(F.col("freq") >= min_count).select(
-        F.array_sort("items").alias("items"), F.size("items").cast("int").alias("size"),
-        F.col("freq").cast("long").alias("baskets"), (F.col("freq") / F.lit(float(n))).alias("support"))
-    return out, n
+    least = max(math.ceil(min_support * n - 1e-9), min_baskets)
+    single = (basket_df.select(F.explode(F.array_distinct("items")).alias("code")).groupBy("code").count()
+              .where(F.col("count") >= least).orderBy("code").collect())
+    codes = [r["code"] for r in single]
+    level = {(i,): r["count"] for i, r in enumerate(single)}
+    found = []
+    while level:
+        found += [([codes[i] for i in s], len(s), held, held / n) for s, held in level.items()]
+        wanted = _candidates(list(level))
+        level = _baskets_holding(basket_df, codes, wanted, least) if wanted else {}
+    return basket_df.sparkSession.createDataFrame(found, "items array<string>, size int, baskets long, support double"), n
 
 
 def association_rules(itemsets: DataFrame, min_support: float = 0.0) -> DataFrame:

@@ -70,6 +70,12 @@ def test_itemsets_and_rules_bruteforce(spark):
     assert all(r["seed_code"] != r["stock_code"] for r in recs)
 
 
+def test_itemsets_count_repeated_codes_once(spark):
+    baskets = spark.createDataFrame([("1", ["b", "a", "b"]), ("2", ["a", "b"]), ("3", ["a", "a", "c"])], "basket string, items array<string>")
+    sets, n = B.frequent_itemsets(baskets, 0.5)
+    assert n == 3 and {(tuple(r["items"]), r["baskets"]) for r in sets.collect()} == {(("a",), 3), (("b",), 2), (("a", "b"), 2)}
+
+
 def test_country_jobs_run(spark, sf_small):
     sets = R.retail_frequent_itemsets(spark, sf_small)
     rows = sets.collect()
