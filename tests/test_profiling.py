@@ -71,3 +71,17 @@ def test_one_hot_wide_keeps_what_it_does_not_encode(spark):
     from quarry.operators.encode import one_hot_wide
     df = spark.createDataFrame([(i, f"n{i}", "xy"[i % 2]) for i in range(11)], "id long, many string, few string")
     assert one_hot_wide(df, ["many", "few"], drop_first=True, max_levels=10).columns == ["id", "many", "few_y"]
+
+
+def test_median_fill_leaves_a_large_group_spread(spark):
+    from quarry.operators.encode import group_median_fill
+    rows = spark.range(0, 20_000, 1, 4).select("id", F.when(F.col("id") % 2 == 0, F.col("id").cast("double")).alias("age"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        filled = group_median_fill(rows, "age", F.when(F.col("id") < 19_000, "Mr").otherwise("Dr"))
+        tasks = filled.groupBy(F.spark_partition_id().alias("task")).count().collect()
+        assert {tuple(r) for r in filled.where("age IS NULL").select("group", "age_filled").distinct().collect()} == {("Mr", 9_499.0), ("Dr", 19_499.0)}
+        assert max(r["count"] for r in tasks) == 5_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
