@@ -46,6 +46,13 @@ def test_global_row_number(spark, key):
     assert keys == sorted(keys)
 
 
+def test_dealt_tasks_stay_small_however_long_the_table(spark):
+    from quarry.operators.ordering import dealt_evenly
+    rows = 1_000_000
+    sizes = dealt_evenly(spark.range(rows), rows, "id").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == rows and max(r["count"] for r in sizes) < 65_000
+
+
 def test_ordering_shares_tied_rows_among_tasks(spark):
     from quarry.operators.ordering import _placed, running_totals
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
